@@ -73,13 +73,13 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str], specs: Sequence[Running
     """
     n = blocks or default_blocks(df.sparkSession)
     order = [F.col(c).asc() for c in order_by]
-    base = df.withColumns({f"__v{i}": s.expr for i, s in enumerate(specs)})
+    base = df.withColumns({f"__sv_{i}": s.expr for i, s in enumerate(specs)})
     if keys:
-        base = base.withColumn("__key", F.struct(*[F.col(k) for k in keys]))
-    group = ["__blk", "__key"] if keys else ["__blk"]
+        base = base.withColumn("__s_key", F.struct(*[F.col(k) for k in keys]))
+    group = ["__s_blk", "__s_key"] if keys else ["__s_blk"]
 
     ensure_checkpoint_dir(df.sparkSession)
-    ranged = (base.repartitionByRange(n, *order).withColumn("__blk", F.spark_partition_id())
+    ranged = (base.repartitionByRange(n, *order).withColumn("__s_blk", F.spark_partition_id())
               .checkpoint(eager=True))
 
     within = Window.partitionBy(*group).orderBy(*order)
@@ -89,16 +89,16 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str], specs: Sequence[Running
     for i, s in enumerate(specs):
         agg = _AGG[s.op]
         if s.name:
-            local_cols[f"__li{i}"] = agg(F.col(f"__v{i}")).over(upto)
+            local_cols[f"__sli_{i}"] = agg(F.col(f"__sv_{i}")).over(upto)
         if s.before:
-            local_cols[f"__le{i}"] = agg(F.col(f"__v{i}")).over(strictly)
+            local_cols[f"__sle_{i}"] = agg(F.col(f"__sv_{i}")).over(strictly)
     local = ranged.withColumns(local_cols)
 
-    totals = ranged.groupBy(*group).agg(*[_AGG[s.op](F.col(f"__v{i}")).alias(f"__t{i}")
+    totals = ranged.groupBy(*group).agg(*[_AGG[s.op](F.col(f"__sv_{i}")).alias(f"__st_{i}")
                                           for i, s in enumerate(specs)])
-    earlier = (Window.partitionBy("__key") if keys else Window.partitionBy()).orderBy("__blk") \
+    earlier = (Window.partitionBy("__s_key") if keys else Window.partitionBy()).orderBy("__s_blk") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.select(*group, *[_AGG[s.op](F.col(f"__t{i}")).over(earlier).alias(f"__p{i}")
+    prior = totals.select(*group, *[_AGG[s.op](F.col(f"__st_{i}")).over(earlier).alias(f"__sp_{i}")
                                     for i, s in enumerate(specs)])
     if not keys:
         # One row per block: the size is bounded by ``blocks``.
@@ -108,11 +108,11 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str], specs: Sequence[Running
     out_cols: dict[str, Column] = {}
     for i, s in enumerate(specs):
         if s.name:
-            out_cols[s.name] = _combine(s.op, F.col(f"__p{i}"), F.col(f"__li{i}"))
+            out_cols[s.name] = _combine(s.op, F.col(f"__sp_{i}"), F.col(f"__sli_{i}"))
         if s.before:
-            out_cols[s.before] = _combine(s.op, F.col(f"__p{i}"), F.col(f"__le{i}"))
-    temp = [c for c in joined.columns if c.startswith("__")]
-    return joined.withColumns(out_cols).drop(*temp)
+            out_cols[s.before] = _combine(s.op, F.col(f"__sp_{i}"), F.col(f"__sle_{i}"))
+    internal = set(group) | {c for c in joined.columns if c.startswith(("__sv_", "__sli_", "__sle_", "__sp_"))}
+    return joined.withColumns(out_cols).drop(*internal)
 
 
 def global_rank(df: DataFrame, order_by: Sequence[str], name: str = "rank",
