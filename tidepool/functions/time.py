@@ -25,7 +25,7 @@ def to_wall_clock(ts: Column | str, zone: str = "UTC") -> Column:
 
     The result does not depend on the session time zone.
     """
-    utc = F.timestampadd("MILLISECOND", col_of(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    utc = F.timestamp_add("MILLISECOND", col_of(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     if zone.upper() in ("UTC", "Z", "GMT"):
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
