@@ -30,11 +30,13 @@ def event_time_followups(traced: DataFrame, keys: Sequence[str], order_by: Seque
     ``fired_at_seq`` means the timer fires only when the input ends.
     """
     timer = F.col(ts_col) + F.lit(delay_ms)
-    requests = traced.select(*keys, timer.alias("timer_ms"), F.col(id_col).alias("registered_seq"),
+    first = F.struct(*[F.col(c) for c in order_by], F.col(id_col).alias("__id"))
+    requests = traced.select(*keys, timer.alias("timer_ms"), first.alias("__reg"),
                              F.greatest(timer, F.col("wm_after") + F.lit(1)).alias("__due"))
     fired = crossings(traced, order_by, [id_col], advance, lag_ms, requests, F.col("__due"))
+    # The earliest request in arrival order registers the shared timer.
     return (fired.groupBy(*keys, "timer_ms", F.col(f"hit.{id_col}").alias("fired_at_seq"))
-                 .agg(F.min("registered_seq").alias("registered_seq"))
+                 .agg(F.min("__reg")["__id"].alias("registered_seq"))
                  .select(*keys, "timer_ms", "registered_seq", "fired_at_seq"))
 
 
