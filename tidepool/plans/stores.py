@@ -84,6 +84,12 @@ def url_store_changes(spark: SparkSession, folder: str) -> DataFrame:
     return latest.changed_entries(store, updates, ["hash", "field"], "value")
 
 
+URL_STORE_CHANGES_SQL = _LAST_SQL.format(extra="AND url IS NOT NULL") + """
+SELECT 'clicks' AS hash, user_name AS field, url AS value FROM l
+WHERE NOT EXISTS (SELECT 1 FROM url_store s WHERE s.hash = 'clicks' AND s.field = l.user_name AND s.value = l.url)
+"""
+
+
 def jdbc_click_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows appended to ``clicks(username, url, create_time)``: one per click, duplicates kept."""
     return clicks(spark, folder).select(F.col("user_name").alias("username"), "url",
