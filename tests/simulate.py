@@ -1,4 +1,4 @@
-"""Row-by-row reference simulations of the watermark rules, for small test inputs.
+"""Row-by-row simulations of the watermark rules, for small test inputs.
 
 They follow the rules literally, one arrival at a time, with no shortcuts, so
 they check the distributed plans independently.  Inputs are lists of dicts with

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import udfs
 from tidepool.operators.windows import tumbling
-from tidepool.plans.clicks import timed_clicks
+from tidepool.plans.clicks import TUMBLING_AVERAGE_SQL, TUMBLING_CLICK_COUNT_SQL, timed_clicks
 from tidepool.plans.sensors import SENSOR_WINDOWS_SQL, valid_readings
 from tidepool.plans.words import TOKENIZE_LINES_SQL, lines
 
@@ -112,8 +112,7 @@ def custom_reduce_window(spark: SparkSession, folder: str, reduce_fn=add_counts)
     return folded.select("user_name", "window_start", "window_end", "clicks")
 
 
-from tidepool.plans.clicks import TUMBLING_AVERAGE_SQL as CUSTOM_ACCUMULATOR_WINDOW_SQL  # noqa: E402
-from tidepool.plans.clicks import TUMBLING_CLICK_COUNT_SQL as CUSTOM_REDUCE_WINDOW_SQL  # noqa: E402
+CUSTOM_REDUCE_WINDOW_SQL = TUMBLING_CLICK_COUNT_SQL
 
 
 def custom_accumulator_window(spark: SparkSession, folder: str, accumulator=None) -> DataFrame:
@@ -123,6 +122,9 @@ def custom_accumulator_window(spark: SparkSession, folder: str, accumulator=None
                                  accumulator or MeanTimestamp())
 
 
+CUSTOM_ACCUMULATOR_WINDOW_SQL = TUMBLING_AVERAGE_SQL
+
+
 def custom_whole_window(spark: SparkSession, folder: str, fn=high_low) -> DataFrame:
     """A user function over all readings of each sensor's 5-second window; by default its extremes."""
     w = tumbling(valid_readings(spark, folder), "ts_ms", 5000)
