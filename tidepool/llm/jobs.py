@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import passages, repeats
+from tidepool.llm import neardup, passages, repeats
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +22,8 @@ def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document's bytes once every 400-byte string that occurs more than once is taken out."""
     kept = repeats.remove_repeated_strings(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return neardup.near_duplicates(_table(spark, folder, "documents"))

@@ -16,3 +16,16 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Each document (doc_id, text) with the list of its spans (doc_id, start, stop); null where it has none."""
     lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return docs.join(lists, "doc_id", "left")
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the session's checkpoint folder, so that a lost executor costs no recomputation.
+
+    The folder is spark.checkpoint.dir. Where a session names none, a folder in its warehouse serves, which is shared too.
+    """
+    spark = rows.sparkSession
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints"
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
