@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import neardup, passages, repeats
+from tidepool.llm import neardup, packing, passages, quality, repeats
+
+#: A document whose quality score is at least this is taken for a good one.
+GOOD_SCORE = 0.7
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +33,50 @@ def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     return neardup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def _share(parts: int) -> Column:
+    """A document's share of the corpus by its id, from 0; it decides who is held out from learning."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents, from a line model that has not seen the held-out quarter."""
+    docs = _table(spark, folder, "documents")
+    model = quality.learn_quality(docs, _table(spark, folder, "labels"), _share(4) != 2)
+    scored = quality.score_quality(docs, model)
+    predicted = (F.col("quality_score") >= GOOD_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", (_share(4) == 2).alias("held_out"), F.col("quality_score").alias("score"), predicted)
+
+
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of 2,048-token training sequences."""
+    return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer_file())
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the line model takes for good ones."""
+    model = quality.learn_quality(docs, _table(spark, folder, "labels"))
+    return quality.score_quality(docs, model).where(F.col("quality_score") >= GOOD_SCORE).select(*DOCUMENT)
+
+
+def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest id."""
+    copies = neardup.near_duplicates(docs, percent=80).where("not kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*DOCUMENT)
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, without the 13-word passages that an earlier one holds; texts without any stay as they are."""
+    kept = passages.remove_repeated_passages(docs, carry=("text", "lang", "source"))
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
+    return kept.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*DOCUMENT)
+
+
+def pack_kept_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents as pieces of 2,048-token training sequences."""
+    return packing.pack_documents(docs, _tokenizer_file())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,14 +18,14 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return docs.join(lists, "doc_id", "left")
 
 
-def saved(rows: DataFrame) -> DataFrame:
-    """The rows, computed once and kept in the session's checkpoint folder, so that a lost executor costs no recomputation.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints; where a session names none, one in its warehouse, shared too."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints"
+
 
-    The folder is spark.checkpoint.dir. Where a session names none, a folder in its warehouse serves, which is shared too.
-    """
-    spark = rows.sparkSession
-    context = spark.sparkContext
+def saved(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared folder, so that a lost executor costs no recomputation."""
+    context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints"
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()

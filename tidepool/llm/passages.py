@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidepool.llm.layout import bucket_count, with_spans
 from tidepool.llm.textscan import as_bytes, covered, hash_runs, hash_spans, mix, same_spans, scan_words, slices, sliding_min
@@ -44,14 +45,18 @@ def repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id",
     return packed.groupBy("bucket").applyInArrow(_resolve(window), SPANS)
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, kept_text (kept words joined by one space), n_words, n_removed.
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per document: doc_id, kept_text (kept words joined by one space), n_words, n_removed, then the carried columns.
 
     A null or empty text gives an empty kept_text and zero counts. The first holder of a passage, by id, keeps it.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.struct(F.lit(0).alias("0"), *carry).alias("carried"))
     joined = with_spans(rows, repeated_passages(rows, window))
-    return joined.mapInArrow(_remove, "doc_id long, kept_text string, n_words long, n_removed long")
+    schema = StructType.fromDDL("doc_id long, kept_text string, n_words long, n_removed long").add(rows.schema["carried"])
+    kept = joined.mapInArrow(_remove, schema)
+    return kept.select("doc_id", "kept_text", "n_words", "n_removed", *(F.col(f"carried.`{c}`") for c in carry))
 
 
 def _pack(window: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -195,6 +200,6 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
         texts = [kept[a : max(b - 1, a)] for a, b in zip(size[:-1], size[1:], strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(np.diff(words.first)), pa.array(removed)],
-            ["doc_id", "kept_text", "n_words", "n_removed"],
+            [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(np.diff(words.first)), pa.array(removed), batch.column("carried")],
+            ["doc_id", "kept_text", "n_words", "n_removed", "carried"],
         )
