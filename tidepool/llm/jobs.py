@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import neardup, packing, passages, quality, repeats
+from tidepool.llm import innerproduct, neardup, packing, passages, pieces, quality, repeats
 
 #: A document whose quality score is at least this is taken for a good one.
 GOOD_SCORE = 0.7
@@ -80,3 +80,18 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def pack_kept_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as pieces of 2,048-token training sequences."""
     return packing.pack_documents(docs, _tokenizer_file())
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others, in whole steps of 1/256."""
+    rows = _table(spark, folder, "embeddings").where("not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
+    vectors = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return innerproduct.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def word_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every different word of the documents with its count, its SentencePiece ids, and what they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    table, byte_id = pieces.piece_table(spark, model), pieces.first_byte_id(model)
+    words = pieces.count_words(_table(spark, folder, "documents"))
+    return pieces.decode_words(pieces.encode_words(words, table, byte_id), table, byte_id)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.layout import saved
-from tidepool.llm.textscan import as_bytes, mix, scan_words, slices
+from tidepool.llm.textscan import LOWER, Words, as_bytes, mix, scan_words, slices
 
 #: Coordinates and bits of each one in the sort key.
 AXES = 4
@@ -28,6 +28,10 @@ SLICE_BYTES = 4 << 20
 #: Words whose ids a worker remembers between slices.
 KNOWN_WORDS = 1 << 21
 
+_LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARK[list(b".,")] = True
+
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -87,6 +91,22 @@ def hilbert_place(points: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
+def part_marks(words: Words) -> Words:
+    """The words with a full stop or comma after a letter as a word of its own, and in lower case where that is safe.
+
+    Word-level tokenizers part them anyway, and far fewer different words are left to look up. Letters that combining marks
+    or special tokens may follow keep their case, as the tokenizer composes characters first.
+    """
+    data = words.data
+    bound = np.flatnonzero(_LETTER[data[:-9]] & _MARK[data[1:-8]]) + 1
+    first = words.first + np.searchsorted(bound, words.starts[words.first])
+    data = np.insert(data, bound, 32)
+    if not ((data == 0xCC) | (data == 0xCD) | (data == ord("|"))).any():
+        data = LOWER[data]
+    starts = np.concatenate([[0], np.flatnonzero(data[:-8] == 32) + 1])
+    return Words(data, starts, first, np.repeat(np.arange(len(first) - 1), np.diff(first)))
+
+
 class WordIds:
     """Token ids of words, remembered by the words' hashes."""
 
@@ -133,7 +153,7 @@ def _tokenize(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]
             _KNOWN.clear()
             _KNOWN[key] = WordIds(tokenizer)
         for batch in slices(batches, "text", SLICE_BYTES):
-            words = scan_words(as_bytes(batch.column("text")))
+            words = part_marks(scan_words(as_bytes(batch.column("text"))))
             hashes = words.hashes()
             place = hilbert_place(coordinates(mix(hashes), words.first), AXIS_BITS)
             ids, size = _KNOWN[key].look_up(words, hashes)
