@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import innerproduct, neardup, packing, passages, pieces, quality, repeats
+from tidepool.llm import innerproduct, neardup, packing, passages, pieces, pitmanyor, quality, repeats
 
 #: A document whose quality score is at least this is taken for a good one.
 GOOD_SCORE = 0.7
@@ -95,3 +95,10 @@ def word_pieces(spark: SparkSession, folder: str) -> DataFrame:
     table, byte_id = pieces.piece_table(spark, model), pieces.first_byte_id(model)
     words = pieces.count_words(_table(spark, folder, "documents"))
     return pieces.decode_words(pieces.encode_words(words, table, byte_id), table, byte_id)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of all documents, under word counts and under a model that has not seen the held-out fifth."""
+    held_out = (_share(5) == 1).alias("held_out")
+    scores = pitmanyor.score_texts(_table(spark, folder, "documents"), _share(5) != 1)
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")

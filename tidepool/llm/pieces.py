@@ -104,7 +104,7 @@ def decode_words(encoded: DataFrame, pieces: DataFrame, byte_id: int) -> DataFra
     """The rows (word, count, ids) with ``decoded``, the word that the ids spell."""
     spelled = pieces.select("id", F.hex("piece").alias("raw"))
     spelled = spelled.union(spelled.sparkSession.range(256).select((F.col("id") + byte_id).cast("int"), F.lpad(F.hex("id"), 2, "0")))
-    table = spelled.agg(F.map_from_entries(F.collect_list(F.struct("id", "raw"))).alias("spelling"))
-    raw = F.array_join(F.transform("ids", lambda i: F.element_at("spelling", i)), "")
-    text = F.decode(F.unhex(raw), "UTF-8")
-    return encoded.crossJoin(F.broadcast(table)).select("word", "count", "ids", F.substr(text, F.lit(2)).alias("decoded"))
+    each = encoded.select("word", "count", "ids", F.posexplode("ids").alias("at", "id")).join(F.broadcast(spelled), "id", "left")
+    rows = each.groupBy("word", "count", "ids").agg(F.array_sort(F.collect_list(F.struct("at", "raw"))).alias("spelled"))
+    text = F.decode(F.unhex(F.array_join("spelled.raw", "")), "UTF-8")
+    return rows.select("word", "count", "ids", F.substr(text, F.lit(2)).alias("decoded"))
