@@ -31,7 +31,23 @@ def to_wall_clock(ts: Column | str, zone: str = "UTC") -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
+#: The calendar repeats after 400 years of this many milliseconds.
+CYCLE_MS = 12_622_780_800_000
+#: Years 1 to 9999, which Spark formats itself, less a day for time zones.
+FIRST_MS, LAST_MS = -62_135_510_400_000, 253_402_214_400_000
+
+
 def format_millis(ts: Column | str, zone: str = "UTC") -> Column:
-    """``yyyy-MM-dd HH:mm:ss.f``: the fraction keeps 1 to 3 digits, trailing zeros removed."""
-    text = F.date_format(to_wall_clock(ts, zone), "yyyy-MM-dd HH:mm:ss.SSS")
-    return F.regexp_replace(text, "0{1,2}$", "")
+    """``yyyy-MM-dd HH:mm:ss.f``: the fraction keeps 1 to 3 digits, trailing zeros removed.
+
+    Any 64-bit value is rendered.  Times beyond the years 1 to 9999 are moved by
+    whole calendar cycles, formatted, and get their own year back.
+    """
+    t = col_of(ts)
+    far = (t < F.lit(FIRST_MS)) | (t > F.lit(LAST_MS))
+    near = F.when(far, F.pmod(t, F.lit(CYCLE_MS))).otherwise(t)
+    clock = to_wall_clock(near, zone)
+    text = F.date_format(clock, "yyyy-MM-dd HH:mm:ss.SSS")
+    cycles = ((t.cast("decimal(20,0)") - near) / F.lit(CYCLE_MS)).cast("bigint")
+    own_year = F.concat((F.year(clock) + cycles * F.lit(400)).cast("string"), F.substr(text, F.lit(5)))
+    return F.regexp_replace(F.when(far, own_year).otherwise(text), "0{1,2}$", "")

@@ -114,7 +114,8 @@ def count_sliding(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], s
     fires = (rn.where(F.col("__rn") % F.lit(slide) == 0)
                .select("__key", *keys, F.col("__rn"), F.col(id_col).alias("last_seq"),
                        F.greatest(F.col("__rn") - F.lit(size - 1), F.lit(1)).alias("__from")))
-    starts = rn.select("__key", F.col("__rn").alias("__from"), F.col(id_col).alias("first_seq"))
+    opens = (F.col("__rn") == 1) | ((F.col("__rn") + F.lit(size - 1)) % F.lit(slide) == 0)  # rows that begin a firing
+    starts = rn.where(opens).select("__key", F.col("__rn").alias("__from"), F.col(id_col).alias("first_seq"))
     return (fires.join(starts, on=["__key", "__from"], how="inner")
                  .select(*keys, (F.col("__rn") / F.lit(slide)).cast("bigint").alias("fire_index"),
                          "first_seq", "last_seq",

@@ -7,9 +7,10 @@ Jobs that use event time consider the rows with a non-null ``ts_ms``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions.time import floor_to
 from tidepool.operators import routing, sharding
 from tidepool.operators.scan import Running, global_rank, ordered_scan
 from tidepool.operators.windows import (assigned, count_sliding, count_tumbling, numbered, session_counts,
@@ -43,10 +44,16 @@ FROM click_stream WHERE ts_ms IS NOT NULL GROUP BY ALL
 
 
 def tumbling_average(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean event time per user and 10-second window: exact integer sum over the count."""
+    """Mean event time per user and 10-second window: exact integer sum over the count.
+
+    Offsets from the window's start are summed, which a busy window cannot overflow; the starts are added as decimals.
+    """
     w = tumbling(timed_clicks(spark, folder), "ts_ms", 10000)
-    return w.groupBy("user_name", "window_start", "window_end").agg(
-        (F.sum("ts_ms").cast("double") / F.count(F.lit(1))).alias("avg_ts"))
+    sums = w.groupBy("user_name", "window_start", "window_end").agg(
+        F.sum(F.col("ts_ms") - F.col("window_start")).alias("__offsets"), F.count(F.lit(1)).alias("__n"))
+    starts = F.col("window_start").cast("decimal(19,0)") * F.col("__n").cast("decimal(18,0)")
+    total = (starts + F.col("__offsets")).cast("double")
+    return sums.select("user_name", "window_start", "window_end", (total / F.col("__n")).alias("avg_ts"))
 
 
 TUMBLING_AVERAGE_SQL = """
@@ -72,6 +79,29 @@ FROM c, k GROUP BY ALL
 """
 
 
+def hot_urls(spark: SparkSession, folder: str, ranks: int = 10) -> DataFrame:
+    """The most clicked URLs of every one-hour window, a new window starting every 15 minutes.
+
+    Clicks are counted per quarter of an hour first, so only those counts are copied into the four windows that hold them.
+    """
+    quarter = floor_to("ts_ms", 900_000).alias("ts_ms")
+    counts = timed_clicks(spark, folder).where(F.col("url").isNotNull()).groupBy(quarter, "url").count()
+    windows = sliding(counts, "ts_ms", 3_600_000, 900_000).groupBy("window_start", "window_end", "url") \
+        .agg(F.sum("count").alias("clicks"))
+    order = Window.partitionBy("window_start", "window_end").orderBy(F.desc("clicks"), "url")
+    return (windows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= ranks)
+                   .select("window_start", "window_end", "rank", "url", "clicks"))
+
+
+HOT_URLS_SQL = """
+WITH w AS (SELECT ts_ms - ((ts_ms % 900000) + 900000) % 900000 - k * 900000 AS window_start, url
+           FROM click_stream, range(4) r(k) WHERE ts_ms IS NOT NULL AND url IS NOT NULL),
+     c AS (SELECT window_start, url, count(*) AS clicks FROM w GROUP BY ALL),
+     n AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY clicks DESC, url) AS rank FROM c)
+SELECT window_start, window_start + 3600000 AS window_end, CAST(rank AS INTEGER) AS rank, url, clicks FROM n WHERE rank <= 10
+"""
+
+
 def session_click_count(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions per user separated by more than one minute of event time, with their click counts."""
     return session_counts(timed_clicks(spark, folder), USER, "ts_ms", "seq", 60_000)

@@ -52,22 +52,26 @@ def add_counts(a: tuple, b: tuple) -> tuple:
 
 
 class MeanTimestamp:
-    """The example accumulator: integer sum of event times and a count; the mean as a double."""
+    """The example accumulator: integer sum of event times and a count; the mean as a double.
 
-    state_schema = "total bigint, n bigint"
+    The sum is kept in a high and a low part, as millions of event times would overflow one 64-bit number.
+    """
+
+    state_schema = "high bigint, low bigint, n bigint"
     result_schema = "avg_ts double"
 
     def create(self) -> tuple:
-        return (0, 0)
+        return (0, 0, 0)
 
     def add(self, acc: tuple, row: tuple) -> tuple:
-        return (acc[0] + int(row[0]), acc[1] + 1)
+        high, low = divmod(int(row[0]), 1 << 24)
+        return (acc[0] + high, acc[1] + low, acc[2] + 1)
 
     def merge(self, a: tuple, b: tuple) -> tuple:
-        return (a[0] + b[0], a[1] + b[1])
+        return (a[0] + b[0], a[1] + b[1], a[2] + b[2])
 
     def result(self, acc: tuple) -> tuple:
-        return (acc[0] / acc[1],)
+        return (((int(acc[0]) << 24) + int(acc[1])) / int(acc[2]),)
 
 
 def high_low(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:

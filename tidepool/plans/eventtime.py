@@ -89,7 +89,7 @@ def lateness_by_delay(spark: SparkSession, folder: str, delays_ms=DELAYS_MS) ->
                           for i, d in enumerate(delays_ms)])
     return (totals.select("rows", F.explode(per_delay).alias("p"))
                   .select("p.delay_ms", "rows", "p.late_rows",
-                          (F.col("p.late_rows") / F.col("rows")).alias("late_fraction")))
+                          F.try_divide("p.late_rows", "rows").alias("late_fraction")))
 
 
 LATENESS_BY_DELAY_SQL = """
@@ -142,6 +142,28 @@ WHERE NOT coalesce(wm_before >= window_end - 1, false) GROUP BY ALL
 """
 
 
+def window_count_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows whose live count, without late rows and with redeliveries, differs from their number of distinct clicks."""
+    w = _windowed(spark, folder)
+    key = ["user_name", "window_start", "window_end"]
+    live = w.groupBy(*key).agg(F.count(F.when(~lt.closed_before(0), 1)).alias("live_clicks"), F.lit(0).cast("bigint").alias("true_clicks"))
+    once = tumbling(timed_clicks(spark, folder), "ts_ms", SIZE).select(*key, "url", "ts_ms").distinct()
+    true = once.groupBy(*key).agg(F.lit(0).cast("bigint").alias("live_clicks"), F.count(F.lit(1)).alias("true_clicks"))
+    both = live.union(true).groupBy(*key).agg(F.sum("live_clicks").alias("live_clicks"), F.sum("true_clicks").alias("true_clicks"))
+    return both.where(F.col("live_clicks") != F.col("true_clicks"))
+
+
+WINDOW_COUNT_CORRECTIONS_SQL = _TRACE_SQL.format(lag=1) + _WINDOWED_SQL + """,
+live AS (SELECT user_name, window_start, window_end,
+                count(*) FILTER (WHERE NOT coalesce(wm_before >= window_end - 1, false)) AS live_clicks FROM w GROUP BY ALL),
+once AS (SELECT DISTINCT user_name, url, ts_ms, ts_ms - ((ts_ms % 5000) + 5000) % 5000 AS window_start
+         FROM click_stream WHERE ts_ms IS NOT NULL),
+n AS (SELECT user_name, window_start, count(*) AS true_clicks FROM once GROUP BY ALL)
+SELECT l.user_name, l.window_start, l.window_end, live_clicks, true_clicks FROM live l JOIN n
+ON l.user_name IS NOT DISTINCT FROM n.user_name AND l.window_start = n.window_start WHERE live_clicks <> true_clicks
+"""
+
+
 def late_window_side_output(spark: SparkSession, folder: str) -> DataFrame:
     """Window counts of the on-time rows ('window') plus every expired row on its own ('late')."""
     w = _windowed(spark, folder).withColumn("__late", lt.closed_before(0))

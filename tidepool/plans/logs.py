@@ -31,13 +31,44 @@ def parse_click_lines(lines: DataFrame, line_col: str = "value") -> tuple[DataFr
     return good.select("user_name", "url", "ts_ms"), bad.select(F.col(line_col).alias("value"))
 
 
-def write_click_ingest(lines: DataFrame, out_path: str, quarantine_path: str, line_col: str = "value") -> None:
-    """Parse once, then write valid clicks and quarantined lines to their own tables."""
+def write_click_ingest(lines: DataFrame, out_path: str, line_col: str = "value") -> None:
+    """Write valid clicks and quarantined lines in one pass, below ``kind=clicks`` and ``kind=quarantine``.
+
+    The folder must not exist yet.  :func:`read_click_ingest` reads both back.
+    """
     parsed = parse_clicks(lines, line_col)
-    parsed.write.mode("overwrite").partitionBy("valid").parquet(out_path + "/_by_validity")
-    staged = lines.sparkSession.read.parquet(out_path + "/_by_validity")
-    staged.where("valid").select("user_name", "url", "ts_ms").write.mode("overwrite").parquet(out_path + "/clicks")
-    staged.where("not valid").select(F.col(line_col).alias("value")).write.mode("overwrite").parquet(quarantine_path)
+    kind = F.when(F.col("valid"), "clicks").otherwise("quarantine").alias("kind")
+    kept = [F.when(F.col("valid"), F.col(c)).alias(c) for c in ("user_name", "url", "ts_ms")]
+    line = F.when(~F.col("valid"), F.col(line_col)).alias("value")
+    parsed.select(kind, *kept, line).write.partitionBy("kind").parquet(out_path)
+
+
+def read_click_ingest(spark: SparkSession, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """(valid clicks, quarantined lines) as written by :func:`write_click_ingest`."""
+    both = spark.read.schema("user_name string, url string, ts_ms bigint, value string, kind string").parquet(out_path)
+    return (both.where(F.col("kind") == "clicks").select("user_name", "url", "ts_ms"),
+            both.where(F.col("kind") == "quarantine").select("value"))
+
+
+def unique_click_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each click once, whichever of the text files and topic messages brought it, with its number of lines in both."""
+    log = read_table(spark, folder, "click_log").select("value", F.lit(1).alias("in_file"))
+    topic = topic_records(spark, folder).where(F.is_valid_utf8(F.col("value").cast("string")))
+    lines = log.union(topic.select(F.col("value").cast("string"), F.lit(0)))
+    good, _ = split_valid(parse_clicks(lines, keep=("in_file",)))
+    return good.groupBy("user_name", "url", "ts_ms").agg(
+        F.sum("in_file").alias("file_lines"), F.sum(1 - F.col("in_file")).alias("messages"))
+
+
+UNIQUE_CLICK_LOAD_SQL = """
+WITH src AS (SELECT value AS line, 1 AS f FROM click_log UNION ALL SELECT decode(value), 0 FROM click_topic),
+p AS (SELECT f AS in_file, string_split(line, ',') AS f FROM src),
+v AS (SELECT in_file, f[1] AS user_name, f[2] AS url,
+             CASE WHEN regexp_full_match(coalesce(f[3], ''), '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS ts_ms
+      FROM p)
+SELECT user_name, url, ts_ms, CAST(sum(in_file) AS BIGINT) AS file_lines, CAST(sum(1 - in_file) AS BIGINT) AS messages
+FROM v WHERE ts_ms IS NOT NULL GROUP BY ALL
+"""
 
 
 def click_file_ingest(spark: SparkSession, folder: str) -> DataFrame:

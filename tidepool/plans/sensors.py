@@ -48,14 +48,13 @@ def sensor_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return valid_readings(spark, folder)
 
 
-def write_sensor_feed(spark: SparkSession, folder: str, out_path: str, quarantine_path: str) -> None:
-    """Write valid readings and quarantined lines as two Parquet tables from one parse."""
-    parsed = parsed_readings(spark, folder)
-    parsed.write.mode("overwrite").partitionBy("valid").parquet(out_path + "/_by_validity")
-    staged = spark.read.parquet(out_path + "/_by_validity")
-    staged.where("valid").select("seq", "sensor_id", "temperature", F.col("source_ts_ms").alias("ts_ms")) \
-        .write.mode("overwrite").parquet(out_path + "/readings")
-    staged.where("not valid").select("seq", "value").write.mode("overwrite").parquet(quarantine_path)
+def write_sensor_feed(spark: SparkSession, folder: str, out_path: str) -> None:
+    """Write readings and quarantined lines in one pass, below ``kind=readings`` and ``kind=quarantine`` of a new folder."""
+    kind = F.when(F.col("valid"), "readings").otherwise("quarantine").alias("kind")
+    parsed_readings(spark, folder).select(
+        kind, "seq", *[F.when(F.col("valid"), F.col(c)).alias(c) for c in ("sensor_id", "temperature")],
+        F.when(F.col("valid"), F.col("source_ts_ms")).alias("ts_ms"),
+        F.when(~F.col("valid"), F.col("value")).alias("value")).write.partitionBy("kind").parquet(out_path)
 
 
 SENSOR_FEED_INGEST_SQL = _VALID_SQL + "SELECT * FROM v"

@@ -64,14 +64,14 @@ FROM l, (VALUES ('user'), ('url'), ('timestamp')) q(qualifier)
 
 def url_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The key-value store after merging each clicking user's newest URL into hash ``clicks``."""
-    store = read_table(spark, folder, "url_store").dropDuplicates(["hash", "field"])
+    store = read_table(spark, folder, "url_store")
     updates = latest.hash_entries(clicks(spark, folder), "user_name", "url", ARRIVAL)
     return latest.upsert(store, updates, ["hash", "field"])
 
 
 URL_STORE_UPSERT_SQL = _LAST_SQL.format(extra="AND url IS NOT NULL") + """,
 n AS (SELECT 'clicks' AS hash, user_name AS field, url AS value FROM l)
-SELECT DISTINCT hash, field, value FROM url_store s
+SELECT hash, field, value FROM url_store s
 WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.hash = s.hash AND n.field = s.field)
 UNION ALL SELECT hash, field, value FROM n
 """
@@ -79,7 +79,7 @@ UNION ALL SELECT hash, field, value FROM n
 
 def url_store_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Only the entries a writer must send: new users and users whose URL changed."""
-    store = read_table(spark, folder, "url_store").dropDuplicates(["hash", "field"])
+    store = read_table(spark, folder, "url_store")
     updates = latest.hash_entries(clicks(spark, folder), "user_name", "url", ARRIVAL)
     return latest.changed_entries(store, updates, ["hash", "field"], "value")
 
