@@ -108,19 +108,21 @@ def capture_histories(captures: DataFrame, ranges: int | None = None) -> DataFra
 
     The order is by URL key, time and page_id, with missing values first. A URL with very many captures spans several ranges.
     """
-    captures = saved(captures)
+    # times travel as numbers, since a packed run would keep the name of the session's time zone
+    captures = saved(captures.withColumn("captured_at", F.unix_micros("captured_at")))
     ranges = ranges or int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = captures.orderBy(F.xxhash64("page_id", "url")).limit(ranges * BORDER_SAMPLE).select("url", "captured_at", "page_id").toArrow()
     keys = sorted(_keys(sample))
     borders = keys[BORDER_SAMPLE::BORDER_SAMPLE]
     runs = captures.mapInArrow(_runs(borders), "history_range int, run binary")
     schema = captures.schema.simpleString()[7:-1]
-    return runs.groupBy("history_range").applyInArrow(_merge, f"{schema},url_key:string,history_range:int,history_position:long")
+    merged_runs = runs.groupBy("history_range").applyInArrow(_merge, f"{schema},url_key:string,history_range:int,history_position:long")
+    return merged_runs.withColumn("captured_at", F.timestamp_micros("captured_at"))
 
 
 def _keys(table: pa.Table) -> list[tuple[str, int, int]]:
     low = -(1 << 63)
-    times = [low if x is None else x for x in table["captured_at"].cast(pa.int64()).to_pylist()]
+    times = [low if x is None else x for x in table["captured_at"].to_pylist()]
     return [(url_key(u), t, low if p is None else p) for u, t, p in zip(table["url"].to_pylist(), times, table["page_id"].to_pylist(), strict=True)]
 
 
