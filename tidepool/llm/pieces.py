@@ -9,16 +9,11 @@ fewest pieces win, and the lower ranks among those.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.textscan import as_bytes, scan_words, slices
-
-SLICE_BYTES = 8 << 20
+#: Words are what lies between these signs: space, and tab to carriage return.
+GAP = r"[\x20\x09-\x0D]+"
 #: Longer words are encoded in parts of this many characters, as a lattice of any length would have to fit one row.
 PART_CHARS = 100
 #: Outweighs all ranks on a path through one part, so that the number of pieces counts first.
@@ -45,18 +40,10 @@ def first_byte_id(model_file: str) -> int:
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(word, count) over all whole texts; null and empty texts have no words."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SLICE_BYTES):
-            words = scan_words(as_bytes(batch.column("text")))
-            _, at, count = np.unique(words.hashes(), return_index=True, return_counts=True)
-            texts = pa.array([words.join(i, i + 1) for i in at], pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([texts, pa.array(count)], ["word", "count"])
-
-    found = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "word string, count long")
+    words = docs.select(F.explode(F.split(F.col(text_col), GAP)).alias("word")).where("word <> ''")
     # a number of partitions that adaptive execution keeps, as each word soon becomes dozens of rows
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return found.repartition(parts, "word").groupBy("word").agg(F.sum("count").alias("count"))
+    return words.groupBy("word").agg(F.count("*").alias("count")).repartition(parts, "word")
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, byte_id: int) -> DataFrame:
@@ -66,23 +53,32 @@ def encode_words(words: DataFrame, pieces: DataFrame, byte_id: int) -> DataFrame
     """
     longest = pieces.agg(F.max(F.char_length("piece"))).first()[0] or 1
     marked = words.where("word is not null").withColumn("marked", F.concat(F.lit(WORD_START), "word"))
-    starts = F.expr(f"sequence(1, char_length(marked), {PART_CHARS})")
-    parts = marked.select("word", "count", "marked", F.explode(starts).alias("begin"))
+    parts = marked.select("word", "count", "marked", F.explode(F.expr(f"sequence(1, char_length(marked), {PART_CHARS})")).alias("begin"))
     parts = parts.select("word", "count", "begin", F.substring("marked", F.col("begin"), F.lit(PART_CHARS)).alias("part"))
-    cuts = parts.select("word", "count", "begin", "part", F.explode(F.expr("sequence(1, char_length(part))")).alias("start"))
-    sizes = F.expr(f"sequence(1, least({longest}, char_length(part) - start + 1))")
-    cuts = cuts.select("word", "count", "begin", "part", "start", F.explode(sizes).alias("size"))
-    cuts = cuts.select("word", "count", "begin", "start", "size", F.substring("part", F.col("start"), F.col("size")).alias("piece"))
+    starts = parts.select("word", "count", "begin", "part", F.explode(F.expr("sequence(1, char_length(part))")).alias("start"))
+    starts = starts.select("word", "count", "begin", "start", F.substring("part", F.col("start"), F.lit(longest)).alias("ahead"))
+    cuts = starts.select("word", "count", "begin", "start", "ahead", F.explode(F.expr("sequence(1, char_length(ahead))")).alias("size"))
+    cuts = cuts.select("word", "count", "begin", "start", "size", F.substring("ahead", F.lit(1), F.col("size")).alias("piece"))
     edges = cuts.join(F.broadcast(pieces), "piece", "left").where("id is not null or size = 1")
-    raw = F.hex("piece")
-    spelled = F.transform(F.expr("sequence(1, length(hex(piece)), 2)"), lambda i: F.conv(F.substring(raw, i, F.lit(2)), 16, 10).cast("int") + byte_id)
-    ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(spelled)
     score = F.coalesce("score", -2 * PIECE_COST * F.octet_length("piece"))
-    edge = F.struct((F.col("start") + F.col("size")).alias("end"), "start", score.alias("score"), ids.alias("ids"))
-    lattices = edges.groupBy("word", "count", "begin").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+    # a character without a piece is named by its place, as a negative id
+    name = F.coalesce("id", 1 - F.col("begin") - F.col("start"))
+    edge = F.struct((F.col("start") + F.col("size")).alias("end"), "start", score.alias("score"), name.alias("id"))
+    lattices = edges.groupBy("word", "count", "begin").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     best = lattices.select("word", "count", F.struct("begin", _best_path(F.col("edges")).alias("ids")).alias("part"))
-    whole = best.groupBy("word", "count").agg(F.array_sort(F.collect_list("part")).alias("parts"))
-    return whole.select("word", "count", F.flatten("parts.ids").alias("ids"))
+    whole = best.groupBy("word", "count").agg(F.flatten(F.sort_array(F.collect_list("part"))["ids"]).alias("ids"))
+    return whole.select("word", "count", F.when(F.array_min("ids") >= 0, F.col("ids")).otherwise(_spelled(byte_id)).alias("ids"))
+
+
+def _spelled(byte_id: int) -> Column:
+    """The column ids with the bytes of characters in place of their negative places in the marked word."""
+    marked = F.concat(F.lit(WORD_START), "word")
+
+    def spell(place: Column) -> Column:
+        raw = F.hex(F.substring(marked, -place, F.lit(1)))
+        return F.transform(F.sequence(F.lit(1), F.length(raw), F.lit(2)), lambda i: F.conv(F.substring(raw, i, F.lit(2)), 16, 10).cast("int") + byte_id)
+
+    return F.flatten(F.transform("ids", lambda i: F.when(i >= 0, F.array(i)).otherwise(spell(i))))
 
 
 def _best_path(edges: Column) -> Column:
@@ -91,20 +87,21 @@ def _best_path(edges: Column) -> Column:
 
     def extend(best: Column, edge: Column) -> Column:
         before = F.element_at(best, edge["start"])
-        now = F.struct((before["score"] + edge["score"]).alias("score"), F.concat(before["ids"], edge["ids"]).alias("ids"))
-        last = F.element_at(best, -1)
-        better = F.when(now["score"] > last["score"], F.concat(F.slice(best, 1, edge["end"] - 1), F.array(now))).otherwise(best)
-        return F.when(F.size(best) < edge["end"], F.concat(best, F.array(now))).otherwise(better)
+        score = before["score"] + edge["score"]
+        now = F.array(F.struct(score.alias("score"), F.concat(before["ids"], F.array(edge["id"])).alias("ids")))
+        new_end = F.size(best) < edge["end"]
+        better = score > F.element_at(best, -1)["score"]
+        return F.when(new_end, F.concat(best, now)).when(better, F.concat(F.slice(best, 1, edge["end"] - 1), now)).otherwise(best)
 
     first = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids"))).cast(state)
     return F.element_at(F.aggregate(edges, first, extend), -1)["ids"]
 
 
 def decode_words(encoded: DataFrame, pieces: DataFrame, byte_id: int) -> DataFrame:
-    """The rows (word, count, ids) with ``decoded``, the word that the ids spell."""
+    """The rows (word, count, ids) with ``decoded``, the word that the ids spell. Each word has one row."""
     spelled = pieces.select("id", F.hex("piece").alias("raw"))
     spelled = spelled.union(spelled.sparkSession.range(256).select((F.col("id") + byte_id).cast("int"), F.lpad(F.hex("id"), 2, "0")))
-    each = encoded.select("word", "count", "ids", F.posexplode("ids").alias("at", "id")).join(F.broadcast(spelled), "id", "left")
-    rows = each.groupBy("word", "count", "ids").agg(F.array_sort(F.collect_list(F.struct("at", "raw"))).alias("spelled"))
+    each = encoded.select("word", "count", F.posexplode("ids").alias("at", "id")).join(F.broadcast(spelled), "id", "left")
+    rows = each.groupBy("word", "count").agg(F.sort_array(F.collect_list(F.struct("at", "id", "raw"))).alias("spelled"))
     text = F.decode(F.unhex(F.array_join("spelled.raw", "")), "UTF-8")
-    return rows.select("word", "count", "ids", F.substr(text, F.lit(2)).alias("decoded"))
+    return rows.select("word", "count", F.col("spelled.id").alias("ids"), F.substr(text, F.lit(2)).alias("decoded"))
