@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidepool.operators.scan import Running, ordered_scan
+from tidepool.operators.scan import BLOCK, Running, cut, ordered_scan
 from tidepool.operators.watermarks import with_watermark
 
 SCHEMA = "seq bigint, user_name string, ts_ms bigint, arrival_ms bigint"
@@ -36,6 +36,15 @@ def test_scan_equals_sequential_for_any_blocks(spark, rows, blocks):
         assert got[seq] == (n + 1, m)
 
 
+def test_rows_of_one_time_are_split_between_blocks(spark):
+    df = _frame(spark, [("hot", 5, 7)] * 300)
+    slices = cut(df, ["arrival_ms", "seq"], ["user_name"], blocks=6)
+    sizes = [r["count"] for r in slices.place(df).groupBy(BLOCK).count().collect()]
+    assert len(sizes) == 6 and max(sizes) < 150
+    scanned = ordered_scan(df, ["arrival_ms", "seq"], [Running("n", "sum", F.lit(1))], ["user_name"], blocks=6)
+    assert all(r.n == r.seq + 1 for r in scanned.collect())
+
+
 @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=rows_strategy, delay=st.sampled_from([0, 2000]))
 def test_watermark_laws(spark, rows, delay):

@@ -4,19 +4,16 @@
 hot key, sorts everything in one task.  The scans here stay parallel whatever
 the skew:
 
-1. Range-partition the rows by the order columns into ``blocks`` contiguous,
-   balanced slices.  The order columns must be unique together, so even a run
-   of equal timestamps is split between blocks.  The sliced rows are written
-   once with a reliable ``checkpoint()`` under ``spark.checkpoint.dir``: both
-   later branches then read the very same slices (two independently sampled
-   range exchanges could disagree), the lineage is cut, and a lost executor
-   cannot change which block a row belongs to.
-2. Inside each ``(block, key)``, take the running value with a built-in window.
-   A hot key is spread over many blocks, so no window partition outgrows a block.
-3. Aggregate each ``(block, key)`` to one total and take, per key, the running
-   value of the earlier blocks' totals.  That table has at most ``blocks`` rows
-   per key.
-4. Join it back on ``(block, key)`` and combine the two parts.
+1. Cut the order ``(keys, order columns)`` into balanced blocks at rows of a
+   small sample.  The boundaries are constants of the plan, so a row's block is
+   a fixed function of its own columns: no checkpoint is needed, and a lost
+   executor cannot change it.  The order columns should be unique together;
+   then even a run of equal timestamps is split between blocks.
+2. Take the running value with a built-in window inside each ``(block, key)``.
+   This is the only exchange of the rows.  A hot key is spread over many blocks.
+3. Only a key that a boundary falls into continues in a later block.  There are
+   at most as many such ``(block, key)`` pairs as boundaries; their totals are
+   aggregated partially, carried forward, and joined back by broadcast.
 
 Supported operations are those with an associative combine: ``max``, ``min`` and
 ``sum``.  ``first``, ``last`` and arg-max style results are maxima or minima of
@@ -30,10 +27,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tidepool.session import default_blocks, ensure_checkpoint_dir
+from tidepool.session import default_blocks
 
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
+#: Sampled rows per block; the sample held by the Spark driver is this times the number of blocks.
+SAMPLES_PER_BLOCK = 32
+BLOCK = "__s_blk"
+#: Microseconds are kept when boundaries are written as text.
+_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -64,55 +67,102 @@ def _combine(op: str, prior: Column, local: Column) -> Column:
         F.coalesce(prior, F.lit(0)) + F.coalesce(local, F.lit(0)))
 
 
-def ordered_scan(df: DataFrame, order_by: Sequence[str], specs: Sequence[Running],
-                 keys: Sequence[str] = (), blocks: int | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Slices:
+    """Boundaries that cut ``(keys, order_by)`` into blocks."""
+
+    keys: tuple[str, ...]
+    order_by: tuple[str, ...]
+    bounds: Column
+    count: int
+
+    def place(self, df: DataFrame) -> DataFrame:
+        """Add the number of each row's block: how many boundaries are at or before the row."""
+        if not self.count:
+            return df.withColumn(BLOCK, F.lit(0))
+        strides = F.lit([1 << i for i in reversed(range(self.count.bit_length()))])
+
+        def search(here: Column) -> Column:
+            return F.aggregate(strides, F.lit(0), lambda found, stride: F.when(
+                F.get(self.bounds, found + stride - 1) <= here, found + stride).otherwise(found))
+
+        # The array makes the row's position once, not at every step of the search.
+        return df.withColumn(BLOCK, F.transform(F.array(_position(self.keys, self.order_by)), search)[0])
+
+    def continues(self) -> Column:
+        """True where the next block begins inside the row's own key."""
+        following = F.get(self.bounds, F.col(BLOCK))
+        same = following.isNotNull()
+        for i, k in enumerate(self.keys):
+            same = same & following[f"k{i}"].eqNullSafe(F.col(k))
+        return same
+
+
+def _position(keys: Sequence[str], order_by: Sequence[str]) -> Column:
+    return F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)],
+                    *[F.col(c).alias(f"o{i}") for i, c in enumerate(order_by)])
+
+
+def cut(df: DataFrame, order_by: Sequence[str], keys: Sequence[str] = (), blocks: int | None = None) -> Slices:
+    """Choose boundaries from a sample: the rows with the smallest hashes, found in one pass without a shuffle."""
+    n = blocks or default_blocks(df.sparkSession)
+    at = df.select(_position(keys, order_by).alias("at"))
+    sample = at.orderBy(F.xxhash64("at")).limit(n * SAMPLES_PER_BLOCK).distinct()
+    found = [r.at for r in sample.orderBy("at").select(F.to_json("at", _TIMES).alias("at")).collect()]
+    chosen = found[::max(1, -(-len(found) // n))][1:]
+    kind = ArrayType(at.schema["at"].dataType)
+    return Slices(tuple(keys), tuple(order_by), F.from_json(F.lit(f"[{','.join(chosen)}]"), kind, _TIMES), len(chosen))
+
+
+def ordered_scan(df: DataFrame, order_by: Sequence[str], specs: Sequence[Running], keys: Sequence[str] = (),
+                 blocks: int | None = None, slices: Slices | None = None) -> DataFrame:
     """Add running aggregates over ``order_by`` (ascending), separately per ``keys``.
 
     Null key values form a key of their own.  The result holds every input row
-    once, with the columns of ``specs`` added.
+    once, with the columns of ``specs`` added.  Scans that follow each other in
+    the same order can share ``slices`` (see :func:`cut`): rows placed by them
+    once keep their blocks, and are not exchanged again.
     """
-    n = blocks or default_blocks(df.sparkSession)
-    order = [F.col(c).asc() for c in order_by]
-    base = df.withColumns({f"__sv_{i}": s.expr for i, s in enumerate(specs)})
-    if keys:
-        base = base.withColumn("__s_key", F.struct(*[F.col(k) for k in keys]))
-    group = ["__s_blk", "__s_key"] if keys else ["__s_blk"]
-
-    ensure_checkpoint_dir(df.sparkSession)
-    ranged = (base.repartitionByRange(n, *order).withColumn("__s_blk", F.spark_partition_id())
-              .checkpoint(eager=True))
+    shared = slices is not None
+    slices = slices or cut(df, order_by, keys, blocks)
+    placed = (df if shared else slices.place(df)).withColumns({f"__sv_{i}": s.expr for i, s in enumerate(specs)})
 
-    within = Window.partitionBy(*group).orderBy(*order)
+    within = Window.partitionBy(BLOCK, *keys).orderBy(*order_by)
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     strictly = within.rowsBetween(Window.unboundedPreceding, -1)
-    local_cols: dict[str, Column] = {}
+    local: dict[str, Column] = {}
     for i, s in enumerate(specs):
-        agg = _AGG[s.op]
         if s.name:
-            local_cols[f"__sli_{i}"] = agg(F.col(f"__sv_{i}")).over(upto)
+            local[f"__sli_{i}"] = _AGG[s.op](F.col(f"__sv_{i}")).over(upto)
         if s.before:
-            local_cols[f"__sle_{i}"] = agg(F.col(f"__sv_{i}")).over(strictly)
-    local = ranged.withColumns(local_cols)
-
-    totals = ranged.groupBy(*group).agg(*[_AGG[s.op](F.col(f"__sv_{i}")).alias(f"__st_{i}")
-                                          for i, s in enumerate(specs)])
-    earlier = (Window.partitionBy("__s_key") if keys else Window.partitionBy()).orderBy("__s_blk") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.select(*group, *[_AGG[s.op](F.col(f"__st_{i}")).over(earlier).alias(f"__sp_{i}")
-                                    for i, s in enumerate(specs)])
-    if not keys:
-        # One row per block: the size is bounded by ``blocks``.
-        prior = F.broadcast(prior)
-
-    joined = local.join(prior, on=group, how="left")
-    out_cols: dict[str, Column] = {}
+            local[f"__sle_{i}"] = _AGG[s.op](F.col(f"__sv_{i}")).over(strictly)
+    scanned = placed.withColumns(local)
+
+    if slices.count:
+        totals = placed.where(slices.continues()).groupBy(BLOCK, *keys).agg(
+            *[_AGG[s.op](F.col(f"__sv_{i}")).alias(f"__st_{i}") for i, s in enumerate(specs)])
+        earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        prior = totals.select((F.col(BLOCK) + 1).alias("__sp_blk"),
+                              *[F.col(k).alias(f"__sp_key_{i}") for i, k in enumerate(keys)],
+                              *[_AGG[s.op](F.col(f"__st_{i}")).over(earlier).alias(f"__sp_{i}")
+                                for i, s in enumerate(specs)])
+        match = F.col(BLOCK) == F.col("__sp_blk")
+        for i, k in enumerate(keys):
+            match = match & F.col(k).eqNullSafe(F.col(f"__sp_key_{i}"))
+        # At most one row for each boundary.
+        scanned = scanned.join(F.broadcast(prior), match, "left")
+
+    def whole(s: Running, i: int, part: str) -> Column:
+        return _combine(s.op, F.col(f"__sp_{i}"), F.col(part)) if slices.count else F.col(part)
+
+    out: dict[str, Column] = {}
     for i, s in enumerate(specs):
         if s.name:
-            out_cols[s.name] = _combine(s.op, F.col(f"__sp_{i}"), F.col(f"__sli_{i}"))
+            out[s.name] = whole(s, i, f"__sli_{i}")
         if s.before:
-            out_cols[s.before] = _combine(s.op, F.col(f"__sp_{i}"), F.col(f"__sle_{i}"))
-    internal = set(group) | {c for c in joined.columns if c.startswith(("__sv_", "__sli_", "__sle_", "__sp_"))}
-    return joined.withColumns(out_cols).drop(*internal)
+            out[s.before] = whole(s, i, f"__sle_{i}")
+    internal = [c for c in scanned.columns if c.startswith(("__sv_", "__sli_", "__sle_", "__sp_"))]
+    return scanned.withColumns(out).drop(*internal, *([] if shared else [BLOCK]))
 
 
 def global_rank(df: DataFrame, order_by: Sequence[str], name: str = "rank",

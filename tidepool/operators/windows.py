@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import floor_to
-from tidepool.operators.scan import Running, ordered_scan
+from tidepool.operators.scan import BLOCK, Running, cut, ordered_scan
 
 
 def tumbling(df: DataFrame, ts_col: str, size_ms: int) -> DataFrame:
@@ -70,11 +70,13 @@ def sessions(df: DataFrame, keys: Sequence[str], ts_col: str, tie: str, gap_ms:
     ``session_start``, the time of the row that opened the session.
     """
     order = [ts_col, tie]
-    prev = ordered_scan(df, order, [Running(None, "max", F.col(ts_col), before="__prev")], keys, blocks)
+    slices = cut(df, order, keys, blocks)
+    prev = ordered_scan(slices.place(df), order, [Running(None, "max", F.col(ts_col), before="__prev")], keys,
+                        slices=slices)
     opens = F.col("__prev").isNull() | (F.col(ts_col) - F.col("__prev") > F.lit(gap_ms))
     marked = prev.withColumn("__open", F.when(opens, F.col(ts_col)))
-    started = ordered_scan(marked, order, [Running("session_start", "max", F.col("__open"))], keys, blocks)
-    return started.drop("__prev", "__open")
+    started = ordered_scan(marked, order, [Running("session_start", "max", F.col("__open"))], keys, slices=slices)
+    return started.drop("__prev", "__open", BLOCK)
 
 
 def session_counts(df: DataFrame, keys: Sequence[str], ts_col: str, tie: str, gap_ms: int,

@@ -49,29 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make the session's ``spark.checkpoint.dir`` the context's checkpoint folder.
-
-    ``Dataset.checkpoint()`` writes below the context's folder; a session that
-    names the folder only in its conf gets it applied here.  On a cluster the
-    folder must be named; only a local-mode session gets a scratch folder.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        if not sc.master.startswith("local"):
-            raise ValueError("spark.checkpoint.dir is not set; ordered scans checkpoint their slices there")
-        # A single-machine session has no shared folder to name; its own scratch folder serves.
-        import tempfile
-
-        path = tempfile.mkdtemp(prefix="tidepool-checkpoints-")
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir()
-
-
 def default_blocks(spark: SparkSession) -> int:
     """Number of order-contiguous blocks used by the ordered scans.
 
