@@ -1,4 +1,4 @@
-"""Piece encoding against a plain search for the best cut, and exact round trips."""
+"""Piece encoding of whole texts: every document comes back, white space included."""
 
 from __future__ import annotations
 
@@ -9,35 +9,11 @@ from tidepool.llm import pieces
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def plain_encoding(word: str, table: dict[str, tuple[int, float]], byte_id: int) -> tuple[float, list[int]]:
-    text = "▁" + word
-    best: list[tuple[float, list[int]]] = [(0.0, [])]
-    for end in range(1, len(text) + 1):
-        ways = []
-        for start in range(max(0, end - 32), end):
-            part = text[start:end]
-            if part in table:
-                ways.append((best[start][0] + table[part][1], best[start][1] + [table[part][0]]))
-            elif len(part) == 1:
-                raw = part.encode()
-                ways.append((best[start][0] - 2 * pieces.PIECE_COST * len(raw), best[start][1] + [byte_id + b for b in raw]))
-        best.append(max(ways, key=lambda w: w[0]))
-    return best[-1]
-
-
-def test_best_paths_and_round_trip(spark):
-    """Invented words, some with characters that no piece holds, and one longer than a lattice part."""
-    texts = ["The tokenization of unbelievable words", "straße déjà-vu 日本語 🦜🦜 ▁▁x \x01", "a" * 350, None, "", " \n", "The The"]
-    docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    table, byte_id = pieces.piece_table(spark, MODEL), pieces.first_byte_id(MODEL)
-    words = pieces.count_words(docs)
-    found = {r.word: r for r in pieces.decode_words(pieces.encode_words(words, table, byte_id), table, byte_id).collect()}
-    assert set(found) == {w for t in texts if t for w in t.split(" ") if w.strip()} and found["The"]["count"] == 3
-    plain = {r.piece: (r.id, r.score) for r in table.collect()}
-    scores = {i: s for i, s in plain.values()}
-    for word, row in found.items():
-        assert row.decoded == word
-        if len(word) < pieces.PART_CHARS:
-            cost = sum(scores.get(i, -2 * pieces.PIECE_COST) for i in row.ids)
-            assert cost == plain_encoding(word, plain, byte_id)[0]
-    assert pieces.encode_words(words.limit(0), table, byte_id).count() == 0
+def test_every_document_and_its_white_space_come_back(spark):
+    """Invented texts, some with characters that no piece holds."""
+    texts = ["The  tokenization of\n\n  unbelievable\twords ", "straße déjà-vu 日本語 🦜🦜 \x01", "a" * 350, None, "", " \n", "The The", "The The"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in pieces.encode_documents(docs, MODEL).collect()}
+    assert [found[i].decoded for i in range(len(texts))] == texts
+    assert found[3].ids is None and found[4].ids == [] and found[6].ids == found[7].ids
+    assert pieces.encode_documents(docs.limit(0), MODEL).count() == 0

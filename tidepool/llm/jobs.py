@@ -90,11 +90,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Every different word of the documents with its count, its SentencePiece ids, and what they decode to."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    table, byte_id = pieces.piece_table(spark, model), pieces.first_byte_id(model)
-    words = pieces.count_words(_table(spark, folder, "documents"))
-    return pieces.decode_words(pieces.encode_words(words, table, byte_id), table, byte_id)
+    """Each document's whole sequence of SentencePiece ids, and the text that they decode to."""
+    return pieces.encode_documents(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
