@@ -18,3 +18,15 @@ def test_roots_likeness_and_edits(spark):
     assert [r.same for r in got] == [True, False, False, True, False, False, True]
     assert got[0].near == 1 and 0.9 < got[1].near < 1 and got[2].near == 0
     assert got[0]["where"] == [] and got[1]["where"] == [7] and len(got[2]["where"]) == 40
+
+
+def test_stretches_without_punctuation_have_several_leaves(spark):
+    """Invented texts of numbered words: the first pair and the last ones share a half; the second differs by the sign that marks cuts."""
+    text = " ".join(f"word{i}" for i in range(200))
+    rows = [(text, text[: len(text) // 2] + " else" * 100), (text, text.replace(" ", " " + merkle.MARK)), (text, text.replace("word", "other"))]
+    rows += [(f"{word} " * 100, f"{word} " * 50 + "else " * 50) for word in ("one", "two", "three", "four", "five", "six")]
+    pairs = spark.createDataFrame(rows, "a string, b string")
+    pairs = pairs.select(*(merkle.hash_tree(F.col(c)).alias(c) for c in "ab")).select(*(merkle.finish_tree(F.col(c)).alias(c) for c in "ab"))
+    got = pairs.select((F.col("a.root") == F.col("b.root")).alias("same"), merkle.likeness(F.col("a"), F.col("b")).alias("near")).collect()
+    assert not any(r.same for r in got) and 0.3 < got[0].near < 0.7 and got[2].near == 0
+    assert all(r.near > 0 for r in got[3:])
