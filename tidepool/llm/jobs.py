@@ -7,11 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import innerproduct, neardup, packing, passages, pieces, pitmanyor, quality, repeats
+from tidepool.llm import centroids, filters, innerproduct, neardup, packing, passages, pieces, pitmanyor, quality, repeats, reputation
 
 #: A document whose quality score is at least this is taken for a good one.
 GOOD_SCORE = 0.7
 DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
+#: Pages that are wanted or not whatever their host's reputation.
+URL_RULES = (
+    reputation.Rule("org", "/", "allow"),
+    reputation.Rule("example.org", "/es/", "block"),
+    reputation.Rule("example.org", "/en/1", "block"),
+    reputation.Rule("com", "/fr/", "allow"),
+    reputation.Rule("com", "/de/", "block"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,10 +90,15 @@ def pack_kept_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return packing.pack_documents(docs, _tokenizer_file())
 
 
+def _whole_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings without missing or endless components, in whole steps of 1/256."""
+    rows = _table(spark, folder, "embeddings").where("not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
+    return rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others, in whole steps of 1/256."""
-    rows = _table(spark, folder, "embeddings").where("not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
-    vectors = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    vectors = _whole_vectors(spark, folder)
     return innerproduct.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
 
 
@@ -99,3 +112,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = (_share(5) == 1).alias("held_out")
     scores = pitmanyor.score_texts(_table(spark, folder, "documents"), _share(5) != 1)
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings in 40 clusters after five rounds, in whole steps of 1/256, with each final centroid's checksum."""
+    found = centroids.cluster_vectors(_whole_vectors(spark, folder), width=64, clusters=40, rounds=5, seed=2)
+    checksum = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", checksum)
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, for every order in which they can run."""
+    return filters.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is wanted, by rule or by its host's reputation."""
+    return reputation.judge_urls(_table(spark, folder, "pages"), URL_RULES)
