@@ -57,3 +57,18 @@ def test_empty_table_null_ids_and_other_columns(spark):
     docs = spark.createDataFrame([(None, text, "a", 1), (3, text, None, 2), (3, text, None, 2), (4, text, "b", None)], schema)
     got = sorted((r.doc_id or -1, r.n_removed) for r in passages.remove_repeated_passages(docs).collect())
     assert got == [(-1, 0), (3, 0), (3, 0), (4, 20)]
+
+
+def test_a_phrase_with_many_surroundings_is_spread(spark):
+    """Invented texts that share 14 words and nothing else: their windows do not meet in one bucket."""
+    phrase = " ".join(f"common{i}" for i in range(14))
+    texts = [(i, " ".join(f"own{i}-{j}" for j in range(12)) + f" {phrase} " + " ".join(f"last{i}-{j}" for j in range(12))) for i in range(3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(6)
+    frequent = passages.frequent_runs(docs)
+    assert len(frequent) == 12
+    for runs, most in ((frequent, 0.1), (frequent[:0], 1)):
+        packed = docs.mapInArrow(passages._pack(13, 40, runs), passages.TRAVEL).toPandas()
+        count = packed[packed.text.notna()].groupby("bucket").counts.apply(lambda x: sum(map(len, x)))
+        assert count.max() / count.sum() < most
+    found = {(x.doc_id, x.start, x.stop) for x in passages.repeated_passages(docs).collect()}
+    assert found >= {(i, 12, 26) for i in range(1, 3000)} or {x[0] for x in found} == set(range(1, 3000))

@@ -7,6 +7,8 @@ and decide alone which of them started in a document with a smaller id.
 
 Copies are combined before the shuffle: of equal strings in one task's slice only those of the smallest document travel,
 and the others are already known to repeat. A passage that a third of all documents share thus sends one string a slice.
+Word runs that are frequent in a sample are chosen as minimisers last. A window that holds a common phrase and anything else is
+then filed under the rest of it, so a phrase does not draw all its different surroundings into one bucket.
 """
 
 from __future__ import annotations
@@ -28,8 +30,13 @@ BUCKET_BYTES = 12 << 20
 #: Words of the runs that a minimiser is chosen from. Runs of few bytes hold common words; they are chosen last.
 RUN_WORDS = 3
 RUN_BYTES = 16
+#: Documents sampled for frequent runs, and how many of them must hold one. These decide where windows meet, never the result.
+RUN_SAMPLE = 4000
+FREQUENT = 20
+#: Parts that a bucket's windows are compared in, one after another.
+PARTS = 8
 
-TRAVEL = "bucket int, docs binary, starts binary, counts binary, text binary"
+TRAVEL = "bucket int, docs binary, starts binary, counts binary, parts binary, text binary"
 SPANS = "doc_id long, start int, stop int"
 
 
@@ -41,7 +48,8 @@ def repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id",
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     buckets = bucket_count(rows, "text", BUCKET_BYTES)
-    packed = rows.where("doc_id is not null and text is not null").mapInArrow(_pack(window, buckets), TRAVEL)
+    rows = rows.where("doc_id is not null and text is not null")
+    packed = rows.mapInArrow(_pack(window, buckets, frequent_runs(rows)), TRAVEL)
     return packed.groupBy("bucket").applyInArrow(_resolve(window), SPANS)
 
 
@@ -59,7 +67,27 @@ def remove_repeated_passages(
     return kept.select("doc_id", "kept_text", "n_words", "n_removed", *(F.col(f"carried.`{c}`") for c in carry))
 
 
-def _pack(window: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def frequent_runs(rows: DataFrame) -> np.ndarray:
+    """Hashes of the word runs that many sampled documents hold, sorted; at most the sample's runs over FREQUENT."""
+    sample = rows.select("text").where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, rows.count() // RUN_SAMPLE))) == 0)
+    found = sample.mapInArrow(_own_runs, "run long").groupBy("run").count().where(F.col("count") >= FREQUENT).select("run").collect()
+    return np.sort(np.array([x.run for x in found], dtype=np.int64).view(np.uint64))
+
+
+def _own_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's different word runs."""
+    for batch in slices(batches, "text", SLICE_BYTES):
+        words = scan_words(as_bytes(batch.column("text")))
+        runs = _runs(words.hashes())
+        pairs = np.unique(np.stack([words.text[: len(runs)].astype(np.uint64), runs]), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[1].view(np.int64))], ["run"])
+
+
+def _runs(hashes: np.ndarray) -> np.ndarray:
+    return hash_runs(hashes, RUN_WORDS) >> np.uint64(1)
+
+
+def _pack(window: int, buckets: int, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Strings of consecutive windows with one minimiser, packed by bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,8 +98,10 @@ def _pack(window: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 continue
             ids = batch.column("doc_id").to_numpy()
             hashes = words.hashes()
-            runs = hash_runs(hashes, RUN_WORDS) >> np.uint64(1)
+            runs = _runs(hashes)
             common = words.starts[RUN_WORDS:] - words.starts[:-RUN_WORDS] < RUN_BYTES
+            if len(frequent):
+                common |= frequent[np.minimum(np.searchsorted(frequent, runs), len(frequent) - 1)] == runs
             smallest = sliding_min(runs | (common.astype(np.uint64) << np.uint64(63)), window - RUN_WORDS + 1)
             whole = words.text[:count] == words.text[window - 1 :]
             opens = whole.copy()
@@ -87,9 +117,10 @@ def _pack(window: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
             doc = ids[words.text[at]]
             known = _known(words.data, start, length, equal, doc)
             word_at = (at - words.first[words.text[at]]).astype(np.int32)
-            bucket = (mix(smallest[at]) % np.uint64(buckets)).astype(np.int32)
+            place = mix(smallest[at])
+            bucket, part = (place % np.uint64(buckets)).astype(np.int32), place // np.uint64(buckets) % np.uint64(PARTS)
             bucket[known] = mix(doc[known].astype(np.uint64)) % np.uint64(buckets)
-            yield _packed(words.data, start, length, bucket, known, doc, word_at, size.astype(np.int32))
+            yield _packed(words.data, start, length, bucket, part, known, doc, word_at, size.astype(np.int32))
 
     return run
 
@@ -115,21 +146,24 @@ def _known(data: np.ndarray, start: np.ndarray, length: np.ndarray, equal: np.nd
     return known
 
 
-def _packed(data, start, length, bucket, known, doc, word_at, size) -> pa.RecordBatch:
-    order = np.lexsort((known, bucket))
+def _packed(data, start, length, bucket, part, known, doc, word_at, size) -> pa.RecordBatch:
+    """One row for each bucket's strings, sorted by part, and one for those already known to repeat."""
+    order = np.lexsort((part, known, bucket))
     key = bucket[order].astype(np.int64) * 2 + known[order]
     edges = np.concatenate([[0], np.flatnonzero(np.diff(key)) + 1, [len(key)]])
     codec, out = pa.Codec("zstd"), []
-    start, length, doc, word_at, size = (x[order] for x in (start, length, doc, word_at, size))
+    start, length, doc, word_at, size, part = (x[order] for x in (start, length, doc, word_at, size, part))
     for a, b in zip(edges[:-1], edges[1:], strict=True):
-        text = None
+        text, parts = None, None
         if not key[a] % 2:
             stop = np.cumsum(length[a:b])
+            first = np.searchsorted(part[a:b], np.arange(PARTS + 1))  # each part's first string, and its first byte
+            parts = np.concatenate([first, np.concatenate([[0], stop])[first]]).astype(np.int32).tobytes()
             take = np.arange(stop[-1]) + np.repeat(start[a:b] - stop + length[a:b], length[a:b])
             text = int(stop[-1]).to_bytes(8, "little") + codec.compress(data[take], asbytes=True)
-        out.append((key[a] // 2, doc[a:b].tobytes(), word_at[a:b].tobytes(), size[a:b].tobytes(), text))
-    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
-    names = ("bucket", "docs", "starts", "counts", "text")
+        out.append((key[a] // 2, doc[a:b].tobytes(), word_at[a:b].tobytes(), size[a:b].tobytes(), parts, text))
+    kinds = (pa.int32(), *[pa.binary()] * 5)
+    names = ("bucket", "docs", "starts", "counts", "parts", "text")
     return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
 
@@ -142,28 +176,36 @@ def _resolve(window: int) -> Callable[[pa.Table], pa.Table]:
         table = table.filter(pa.compute.is_valid(table["text"]))
         doc, start, size = _arrays(known)
         found = [(doc, start, start + size + window - 1)]
-        if table.num_rows:
-            texts = [codec.decompress(x[8:], int.from_bytes(x[:8], "little"), asbytes=True) for x in table["text"].to_pylist()]
-            doc, start, size = _arrays(table)
-            data = np.frombuffer(b"".join(texts) + bytes(8), dtype=np.uint8)
-            del texts
-            edges = np.concatenate([[0], np.flatnonzero(data[:-8] == 32) + 1])
-            windows = hash_runs(hash_spans(data, edges[:-1], np.diff(edges) - 1), window)
-            words = size + window - 1
-            owner = np.repeat(np.arange(len(size)), size)
-            within = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-            at = (np.cumsum(words) - words)[owner] + within
-            repeated = _repeated(data, edges[at], edges[at + window] - edges[at], windows[at], doc[owner])
-            opens = repeated & ~np.concatenate([[False], repeated[:-1] & (owner[1:] == owner[:-1])])
-            closes = repeated & ~np.concatenate([repeated[1:] & (owner[1:] == owner[:-1]), [False]])
-            begin = start[owner] + within
-            found.append((doc[owner[opens]], begin[opens], begin[closes] + window))
+        texts = [codec.decompress(x[8:], int.from_bytes(x[:8], "little"), asbytes=True) for x in table["text"].to_pylist()]
+        arrays = [_arrays(table.slice(i, 1)) for i in range(table.num_rows)]
+        edges = [np.frombuffer(x, dtype=np.int32).reshape(2, -1) for x in table["parts"].to_pylist()]
+        for part in range(PARTS if texts else 0):
+            held = [[x[string[part] : string[part + 1]] for x in own] for own, (string, _) in zip(arrays, edges, strict=True)]
+            own = b"".join([x[byte[part] : byte[part + 1]] for x, (_, byte) in zip(texts, edges, strict=True)])
+            if own:
+                found.append(_compare(window, own, *(np.concatenate(x) for x in zip(*held, strict=True))))
         columns = (np.concatenate(x) for x in zip(*found, strict=True))
         return pa.table({n: pa.array(x, t) for n, x, t in zip(("doc_id", "start", "stop"), columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)})
 
     return run
 
 
+def _compare(window: int, text: bytes, doc: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word spans of the strings' windows that a smaller document holds too."""
+    data = np.frombuffer(text + bytes(8), dtype=np.uint8)
+    edges = np.concatenate([[0], np.flatnonzero(data[:-8] == 32) + 1])
+    windows = hash_runs(hash_spans(data, edges[:-1], np.diff(edges) - 1), window)
+    words = size + window - 1
+    owner = np.repeat(np.arange(len(size)), size)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+    at = (np.cumsum(words) - words)[owner] + within
+    repeated = _repeated(data, edges[at], edges[at + window] - edges[at], windows[at], doc[owner])
+    opens = repeated & ~np.concatenate([[False], repeated[:-1] & (owner[1:] == owner[:-1])])
+    closes = repeated & ~np.concatenate([repeated[1:] & (owner[1:] == owner[:-1]), [False]])
+    begin = start[owner] + within
+    return doc[owner[opens]], begin[opens], begin[closes] + window
+
+
 def _arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     names = (("docs", np.int64), ("starts", np.int32), ("counts", np.int32))
     return tuple(np.frombuffer(b"".join(table[n].to_pylist()), dtype=t) for n, t in names)
