@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 
+import pytest
+
 from tidepool.llm import warc
 
 
@@ -38,3 +41,28 @@ def test_no_captures(spark, scratch_dir):
     none = spark.createDataFrame([], "page_id long, url string, captured_at timestamp, payload string")
     warc.write_archives(none, f"{scratch_dir}/archives")
     assert warc.capture_histories(warc.read_archives(spark, f"{scratch_dir}/archives"), 4).count() == 0
+
+
+def made_up_record(kind: str, body: bytes, more: str = "") -> bytes:
+    """An invented record as another writer might store it."""
+    return f"WARC/1.0\r\nWarc-Type: {kind}\r\nContent-Length:{len(body)}\r\n{more}\r\n".encode() + body + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers(spark, scratch_dir):
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>"
+    found = made_up_record("response", http, "WARC-Date: 2026-01-02T03:04:05Z\r\nContent-Type: application/http\r\nWARC-Record-ID: <urn:uuid:1>\r\n")
+    parts = [made_up_record("warcinfo", b"software: x"), made_up_record("request", b"GET / HTTP/1.1\r\n\r\n"), found, made_up_record("response", b"plain")]
+    with open(f"{scratch_dir}/a.warc", "wb") as file:
+        file.write(b"".join(parts))
+    with open(f"{scratch_dir}/b.warc.gz", "wb") as file:
+        file.write(b"".join(map(gzip.compress, parts)))
+    rows = warc.read_archives(spark, scratch_dir).collect()
+    expected = [(None, "2026-01-02 03:04:05", 3, hashlib.sha1(b"<p>").hexdigest()), (None, "None", 5, hashlib.sha1(b"plain").hexdigest())]
+    assert sorted((x.page_id, str(x.captured_at), x.payload_bytes, x.payload_digest) for x in rows) == sorted(expected * 2)
+
+
+def test_cut_off_archives_raise():
+    whole = made_up_record("response", b"body")
+    for end in (10, whole.index(b"body") + 2):
+        with pytest.raises(EOFError):
+            list(warc.records(memoryview(whole[:end])))

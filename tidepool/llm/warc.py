@@ -7,6 +7,7 @@ range a loser tree merges all runs' parts.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Callable, Iterator
@@ -19,8 +20,8 @@ from tidepool.llm.layout import saved
 
 #: Payloads of at least this many bytes are stored once; further captures of the same bytes refer to that record.
 LEAST_SHARED = 1000
-#: Records in one archive, and captures sampled for each border between ranges.
-ARCHIVE_RECORDS = 2000
+#: Bytes of captures in one archive before compression, about, and captures sampled for each border between ranges.
+ARCHIVE_BYTES = 16 << 20
 BORDER_SAMPLE = 50
 
 CAPTURE = "page_id long, url string, captured_at timestamp, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -28,7 +29,7 @@ _ORDER = ("url_key", "captured_at", "page_id")
 
 
 def write_archives(captures: DataFrame, folder: str) -> None:
-    """Writes captures (page_id, url, captured_at, payload) as WARC 1.1 records below the folder.
+    """Writes captures (page_id, url, captured_at, payload) as WARC 1.1 records below the folder, in gzip files.
 
     Of equal payloads of LEAST_SHARED bytes or more, the capture with the largest page_id holds the bytes and the others are
     revisits. A null payload is empty; null urls and times leave out their header; rows that repeat a page_id are all kept.
@@ -55,46 +56,71 @@ def write_archives(captures: DataFrame, folder: str) -> None:
         F.lit("\r\n"),
         body,
     )
-    rows.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", ARCHIVE_RECORDS).text(folder)
+    mean = captures.select(F.avg(F.coalesce(F.octet_length("payload"), F.lit(0)) + 500)).first()[0] or 500
+    options = {"lineSep": "\r\n\r\n", "maxRecordsPerFile": max(1, int(ARCHIVE_BYTES / mean)), "compression": "gzip"}
+    rows.select(record.alias("value")).write.options(**options).text(folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The captures of all archives below a folder; digests and sizes of stored payloads are taken from their bytes."""
-    files = spark.read.format("binaryFile").load(folder).select("content")
+    """The captures of all archives below a folder; digests and sizes of stored payloads are taken from their bytes.
+
+    Archives are plain or compressed with gzip, as a whole or record by record. Records other than responses and revisits are
+    skipped; those of other writers have no page_id. An archive that ends within a record raises an error.
+    """
+    files = spark.read.format("binaryFile").load(folder).select("path", "content")
     found = files.mapInArrow(_parse, CAPTURE.replace("captured_at timestamp", "captured_at string"))
-    return found.withColumn("captured_at", F.to_timestamp("captured_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
+    return found.withColumn("captured_at", F.coalesce(*(F.try_to_timestamp("captured_at", F.lit(f"yyyy-MM-dd'T'HH:mm:ss{x}'Z'")) for x in (".SSSSSS", ""))))
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [x.split(" ")[0] for x in CAPTURE.split(", ")]
     kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-    page = lambda urn: int(urn[10:-1]) if urn else None
     for batch in batches:
-        for content in batch.column("content"):
-            data, at, out = memoryview(content.as_buffer()), 0, []
-            while at < len(data):
-                fields, at = _headers(data, at)
-                http, body = _headers(data, at)
-                stop = at + int(fields["Content-Length"])
-                kind, digest, size = fields["WARC-Type"], fields["WARC-Payload-Digest"][5:], int(http["Content-Length"])
-                if kind == "response":
-                    digest, size = hashlib.sha1(data[body:stop], usedforsecurity=False).hexdigest(), stop - body
-                out.append((page(fields.get("WARC-Record-ID")), fields.get("WARC-Target-URI"), fields.get("WARC-Date"), size, digest, kind, page(fields.get("WARC-Refers-To"))))
-                at = stop + 4
+        for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
+            try:
+                out = list(records(_plain(content.as_buffer())))
+            except (EOFError, KeyError) as problem:
+                raise ValueError(f"{path}: {problem}") from problem
             columns = zip(*out, strict=True) if out else [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], names)
 
 
+def _plain(content: pa.Buffer) -> memoryview:
+    """An archive's records; compressed ones may be one gzip member each."""
+    data = memoryview(content)
+    return memoryview(gzip.decompress(data)) if bytes(data[:2]) == b"\x1f\x8b" else data
+
+
+def records(data: memoryview) -> Iterator[tuple]:
+    """The captures of an archive, with the columns of CAPTURE and times as text."""
+    page = lambda urn: int(urn[10:-1]) if urn and urn.startswith("<urn:page:") else None
+    at = 0
+    while at < len(data):
+        fields, body = _headers(data, at)
+        stop = body + int(fields["content-length"])
+        if stop > len(data):
+            raise EOFError("the archive ends within a record")
+        at, kind = stop + 4, fields["warc-type"]
+        if kind not in ("response", "revisit"):
+            continue
+        http = {}
+        if fields.get("content-type", "").startswith("application/http"):
+            http, body = _headers(data, body)
+        digest, size = fields.get("warc-payload-digest", "")[5:], int(http.get("content-length", 0))
+        if kind == "response":
+            digest, size = hashlib.sha1(data[body:stop], usedforsecurity=False).hexdigest(), stop - body
+        yield page(fields.get("warc-record-id")), fields.get("warc-target-uri"), fields.get("warc-date"), size, digest, kind, page(fields.get("warc-refers-to"))
+
+
 def _headers(data: memoryview, at: int) -> tuple[dict[str, str], int]:
-    """Header fields that begin at a byte, and where what follows them begins."""
-    fields = {}
+    """Header fields that begin at a byte, by lower-case name, and where what follows them begins."""
     size = 1024
     while (end := bytes(data[at : at + size]).find(b"\r\n\r\n")) < 0:
+        if at + size >= len(data):
+            raise EOFError("the archive ends within a header")
         size *= 4
-    for line in bytes(data[at : at + end]).decode().split("\r\n")[1:]:
-        name, _, value = line.partition(": ")
-        fields[name] = value
-    return fields, at + end + 4
+    lines = bytes(data[at : at + end]).decode().split("\r\n")[1:]
+    return {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}, at + end + 4
 
 
 def url_key(url: str | None) -> str:
