@@ -8,6 +8,7 @@ is left at the end of a range is cut at powers of two, which need no padding.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from math import erf
@@ -30,7 +31,9 @@ KNOWN_WORDS = 1 << 21
 
 _LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
-_MARK[list(b".,")] = True
+_MARK[[x for x in range(33, 127) if not chr(x).isalnum() and chr(x) != "|"]] = True  # a bar may close a special token
+#: Words of letters that no normalising changes.
+_PLAIN = re.compile("[a-zß-öø-ÿ]+")
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -42,23 +45,44 @@ def pack_documents(
 
     A document is its text's token ids and then ``end_id``; a null or empty text is that id alone. Every id lies in one piece.
     Sequences hold ``size`` ids, or a smaller power of two at the end of a sorted range. Rows with a null id are packed too.
-    The tokenizer must drop white space and treat words apart, as word-level BPE with word ends does.
+    The tokenizer must drop white space and treat words apart, as word-level byte BPE with word ends does.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
-    placed = saved(rows.mapInArrow(_tokenize(tokenizer, end_id), "doc_id long, place long, ids binary"))
+    kind = id_type(tokenizer, end_id)
+    placed = saved(rows.mapInArrow(_tokenize(tokenizer, end_id, kind), "doc_id long, place long, ids binary"))
     ordered = placed.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
-    return ordered.mapInArrow(_cut(size), PIECES)
+    return ordered.mapInArrow(_cut(size, kind), PIECES)
 
 
-def coordinates(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Each document's distinct words as AXES whole numbers below 2 ** AXIS_BITS, evenly spread for unlike documents."""
-    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    order = np.lexsort((hashes, owner))
+def id_type(tokenizer: str, end_id: int) -> str:
+    """The smallest type that holds every id; texts are stored and sent in it."""
+    from tokenizers import Tokenizer
+
+    ids = Tokenizer.from_str(tokenizer).get_vocab(with_added_tokens=True).values()
+    return "<u2" if max([end_id, *ids]) < 1 << 16 else "<u4"
+
+
+def different_words(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted different hashes, where each stands, and which of them each word has."""
+    order = np.argsort(hashes)
     fresh = np.ones(len(order), dtype=bool)
-    fresh[1:] = (hashes[order][1:] != hashes[order][:-1]) | (owner[order][1:] != owner[order][:-1])
-    words, owner = hashes[order][fresh], owner[order][fresh]
+    fresh[1:] = hashes[order][1:] != hashes[order][:-1]
+    which = np.empty(len(order), dtype=np.int64)
+    which[order] = np.cumsum(fresh) - 1
+    return hashes[order][fresh], order[fresh], which
+
+
+def coordinates(different: np.ndarray, which: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each document's distinct words as AXES whole numbers below 2 ** AXIS_BITS, evenly spread for unlike documents.
+
+    Takes the hashes of all different words, which of them each word is, and each document's first word.
+    """
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    pairs = np.sort(owner * max(len(different), 1) + which)
+    owner, which = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(different), 1))
+    words = different[which]
     count = np.maximum(np.bincount(owner, minlength=len(first) - 1), 1)
     out = []
     for axis in range(AXES):
@@ -92,7 +116,7 @@ def hilbert_place(points: np.ndarray, bits: int) -> np.ndarray:
 
 
 def part_marks(words: Words) -> Words:
-    """The words with a full stop or comma after a letter as a word of its own, and in lower case where that is safe.
+    """The words with punctuation after a letter as a word of its own, and in lower case where that is safe.
 
     Word-level tokenizers part them anyway, and far fewer different words are left to look up. Letters that combining marks
     or special tokens may follow keep their case, as the tokenizer composes characters first.
@@ -112,17 +136,31 @@ class WordIds:
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.whole = Tokenizer.from_str(tokenizer)
+        self.plain = Tokenizer(self.whole.model)
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.forget()
 
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Each word's ids; those of plain letters skip the steps that leave them as they are."""
+        out: list[list[int]] = [[]] * len(texts)
+        plain = [_PLAIN.fullmatch(x) is not None for x in texts]
+        for tokenizer, kind in ((self.plain, True), (self.whole, False)):
+            at = [i for i, x in enumerate(plain) if x is kind]
+            for i, found in zip(at, tokenizer.encode_batch_fast([texts[i] for i in at], add_special_tokens=False), strict=True):
+                out[i] = found.ids
+        return out
+
     def forget(self) -> None:
         self.hashes, self.first, self.size, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
-    def look_up(self, words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in a row, and how many each word has."""
-        own, at, back = np.unique(hashes, return_index=True, return_inverse=True)
+    def look_up(self, words, own: np.ndarray, at: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has.
+
+        Takes the sorted hashes of the different words, where each first stands, and which of them each word is.
+        """
         if len(self.hashes) > KNOWN_WORDS:
             self.forget()
         place = np.searchsorted(self.hashes, own)
@@ -131,7 +169,7 @@ class WordIds:
         new[inside] = self.hashes[place[inside]] != own[inside]
         if new.any():
             texts = [words.join(i, i + 1).decode() for i in at[new]]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found = self.encode(texts)
             size = np.array([len(x) for x in found], dtype=np.int32)
             self.first = np.insert(self.first, place[new], len(self.ids) + np.cumsum(size) - size)
             self.size = np.insert(self.size, place[new], size)
@@ -146,7 +184,7 @@ class WordIds:
 _KNOWN: dict[int, WordIds] = {}
 
 
-def _tokenize(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenize(tokenizer: str, end_id: int, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = zlib.crc32(tokenizer.encode())
         if key not in _KNOWN:
@@ -154,52 +192,54 @@ def _tokenize(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]
             _KNOWN[key] = WordIds(tokenizer)
         for batch in slices(batches, "text", SLICE_BYTES):
             words = part_marks(scan_words(as_bytes(batch.column("text"))))
-            hashes = words.hashes()
-            place = hilbert_place(coordinates(mix(hashes), words.first), AXIS_BITS)
-            ids, size = _KNOWN[key].look_up(words, hashes)
+            different, at, which = different_words(words.hashes())
+            place = hilbert_place(coordinates(mix(different), which, words.first), AXIS_BITS)
+            ids, size = _KNOWN[key].look_up(words, different, at, which)
             edges = np.concatenate([[0], np.cumsum(size)])[words.first]
-            end = np.array([end_id], dtype="<u4").tobytes()
-            raw = [ids[a:b].astype("<u4").tobytes() + end for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            end, ids = np.array([end_id], dtype=kind).tobytes(), ids.astype(kind)
+            raw = [ids[a:b].tobytes() + end for a, b in zip(edges[:-1], edges[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(place), pa.array(raw, pa.binary())], ["doc_id", "place", "ids"])
 
     return run
 
 
-def _cut(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _cut(size: int, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = np.dtype(kind).itemsize
         number, filled = TaskContext.get().partitionId() << 36, 0
         held: list[tuple[int | None, int, bytes, int]] = []  # pieces of the open sequence
         for batch in batches:
             out = []
             for doc, raw in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
-                total, start = len(raw) // 4, 0
+                total, start = len(raw) // width, 0
                 while start < total:
                     length = min(total - start, size - filled)
-                    held.append((doc, start, raw[4 * start : 4 * (start + length)], total))
+                    held.append((doc, start, raw[width * start : width * (start + length)], total))
                     start, filled = start + length, filled + length
                     if filled == size:
-                        out += _placed(held, number, 0)
+                        out += _placed(held, number, kind)
                         held, number, filled = [], number + 1, 0
             yield _pieces(out)
         while held:  # the largest power of two that is left, again and again
             length = 1 << (filled.bit_length() - 1)
             now, rest, have = [], [], 0
             for doc, start, raw, total in held:
-                part = min(len(raw) // 4, length - have)
-                now += [(doc, start, raw[: 4 * part], total)] * (part > 0)
-                rest += [(doc, start + part, raw[4 * part :], total)] * (4 * part < len(raw))
+                part = min(len(raw) // width, length - have)
+                now += [(doc, start, raw[: width * part], total)] * (part > 0)
+                rest += [(doc, start + part, raw[width * part :], total)] * (width * part < len(raw))
                 have += part
-            yield _pieces(_placed(now, number, 0))
+            yield _pieces(_placed(now, number, kind))
             held, number, filled = rest, number + 1, filled - length
 
     return run
 
 
-def _placed(pieces: list[tuple[int | None, int, bytes, int]], number: int, offset: int) -> list[tuple]:
-    out = []
+def _placed(pieces: list[tuple[int | None, int, bytes, int]], number: int, kind: str) -> list[tuple]:
+    out, offset = [], 0
     for doc, start, raw, total in pieces:
-        out.append((doc, start, len(raw) // 4, zlib.crc32(raw), total, number, offset))
-        offset += len(raw) // 4
+        ids = np.frombuffer(raw, dtype=kind).astype("<u4")
+        out.append((doc, start, len(ids), zlib.crc32(ids), total, number, offset))
+        offset += len(ids)
     return out
 
 
