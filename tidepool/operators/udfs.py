@@ -10,14 +10,18 @@ never as all its rows.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
+from tidepool.operators.scan import BLOCK, cut
+
 
 def _schema(df: DataFrame, cols: Sequence[str]) -> StructType:
     return StructType([df.schema[c] for c in cols])
@@ -196,3 +200,44 @@ def process_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[tuple, pd.D
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
     return by_sorted_keys(df, keys, handle, schema)
+
+
+def reduce_in_order(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], values: Sequence[str],
+                    reduce_fn: Callable[[tuple, tuple], tuple], blocks: int | None = None) -> DataFrame:
+    """Fold each key's ``values`` tuples with ``reduce_fn(a, b)`` in the order of ``order_by``; everything in a stands before b.
+
+    ``reduce_fn`` must be associative, but swapping its arguments may change the result. The order is cut into blocks that are
+    folded on their own, so a key with many rows keeps many tasks busy; what they leave is folded in the order of the blocks.
+    A key with a single row gives that row's values.
+    """
+    slices = cut(df, order_by, keys, blocks)
+    placed = slices.place(df).select(BLOCK, *keys, *order_by, *values)
+
+    def fold(rows: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
+        schema = _schema(rows, [*groups, *values])
+        arrow = to_arrow_schema(schema)
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            group, held = None, None
+            for batch in batches:
+                done = []
+                for row in zip(*[batch[c].to_pylist() for c in (*groups, *values)], strict=True):
+                    own, item = row[:len(groups)], row[len(groups):]
+                    if own == group:
+                        held = tuple(reduce_fn(held, item))
+                        continue
+                    if group is not None:
+                        done.append((*group, *held))
+                    group, held = own, item
+                yield _arrow_batch(done, arrow)
+            yield _arrow_batch([] if group is None else [(*group, *held)], arrow)
+
+        return rows.repartition(*groups).sortWithinPartitions(*groups, *order).mapInArrow(run, schema)
+
+    partials = fold(placed, [BLOCK, *keys], list(order_by))
+    return fold(partials, list(keys), [BLOCK])
+
+
+def _arrow_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
+    return pa.record_batch([pa.array(list(x), f.type) for x, f in zip(columns, schema, strict=True)], schema=schema)

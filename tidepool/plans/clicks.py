@@ -363,3 +363,56 @@ def shard_custom(spark: SparkSession, folder: str) -> DataFrame:
 SHARD_CUSTOM_SQL = """
 SELECT seq, user_name, CAST(coalesce(length(user_name), 0) % 4 AS INTEGER) AS shard FROM click_stream
 """
+
+
+# --- traffic ------------------------------------------------------------------------
+
+def _page(url: str = "url"):
+    return F.substring_index(url, "?", 1)
+
+
+def page_traffic_report(spark: SparkSession, folder: str, size_ms: int = 3_600_000) -> DataFrame:
+    """Clicks and distinct visitors of every hour, by page and (page null) for the whole site; redelivered clicks count once.
+
+    Rows are first combined by hour, page and user, so a busy page or user reaches the last steps as few rows.
+    """
+    once = timed_clicks(spark, folder).where("url is not null").select("user_name", "url", "ts_ms").distinct()
+    hour = floor_to("ts_ms", size_ms).alias("hour_start")
+    by_user = once.groupBy(hour, _page().alias("page"), "user_name").agg(F.count("*").alias("clicks"))
+    levels = by_user.withColumn("page", F.explode(F.array("page", F.lit(None).cast("string"))))
+    users = levels.groupBy("hour_start", "page", "user_name").agg(F.sum("clicks").alias("clicks"))
+    return users.groupBy("hour_start", "page").agg(F.sum("clicks").alias("clicks"), F.count("user_name").alias("visitors"))
+
+
+PAGE_TRAFFIC_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT user_name, url, ts_ms FROM click_stream WHERE url IS NOT NULL AND ts_ms IS NOT NULL),
+     p AS (SELECT ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000 AS hour_start, split_part(url, '?', 1) AS page, user_name FROM o)
+SELECT hour_start, page, count(*) AS clicks, count(DISTINCT user_name) AS visitors FROM p GROUP BY hour_start, page
+UNION ALL
+SELECT hour_start, NULL, count(*), count(DISTINCT user_name) FROM p GROUP BY hour_start
+"""
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each page is followed by each other page in users' clicks by event time, and by how many users.
+
+    The click before each one comes from an ordered scan, which also spreads users with very many clicks.
+    """
+    whole = timed_clicks(spark, folder).where("user_name is not null and url is not null")
+    once = whole.groupBy("user_name", "url", "ts_ms").agg(F.min(F.struct(*ARRIVAL)).alias("first"))
+    order = ["ts_ms", *ARRIVAL]
+    moves = once.select("user_name", "ts_ms", "first.*", _page().alias("to_page"))
+    before = ordered_scan(moves, order, [Running(None, "max", F.struct(*order, "to_page"), before="before")], USER)
+    each = before.select("user_name", F.col("before.to_page").alias("from_page"), "to_page").where("from_page <> to_page")
+    users = each.groupBy("from_page", "to_page", "user_name").agg(F.count("*").alias("moves"))
+    return users.groupBy("from_page", "to_page").agg(F.sum("moves").alias("moves"), F.count("*").alias("users"))
+
+
+PAGE_TRANSITIONS_SQL = """
+WITH o AS (SELECT user_name, url, ts_ms, min((arrival_ms, seq)) AS first FROM click_stream
+           WHERE user_name IS NOT NULL AND url IS NOT NULL AND ts_ms IS NOT NULL GROUP BY ALL),
+     m AS (SELECT user_name, split_part(url, '?', 1) AS from_page,
+                  lead(split_part(url, '?', 1)) OVER (PARTITION BY user_name ORDER BY ts_ms, first) AS to_page FROM o)
+SELECT from_page, to_page, count(*) AS moves, count(DISTINCT user_name) AS users
+FROM m WHERE from_page <> to_page GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import udfs
 from tidepool.operators.windows import tumbling
-from tidepool.plans.clicks import TUMBLING_AVERAGE_SQL, TUMBLING_CLICK_COUNT_SQL, timed_clicks
+from tidepool.plans.clicks import ARRIVAL, TUMBLING_AVERAGE_SQL, TUMBLING_CLICK_COUNT_SQL, USER, clicks, timed_clicks
 from tidepool.plans.sensors import SENSOR_WINDOWS_SQL, valid_readings
 from tidepool.plans.words import TOKENIZE_LINES_SQL, lines
 
@@ -51,6 +51,11 @@ def add_counts(a: tuple, b: tuple) -> tuple:
     return (a[0], a[1] + b[1])
 
 
+def page_changes(a: tuple, b: tuple) -> tuple:
+    """The example ordered reduce over (first url, last url, changes): joins two stretches of a user's clicks."""
+    return (a[0], b[1], a[2] + b[2] + (a[1] != b[0]))
+
+
 class MeanTimestamp:
     """The example accumulator: integer sum of event times and a count; the mean as a double.
 
@@ -137,3 +142,19 @@ def custom_whole_window(spark: SparkSession, folder: str, fn=high_low) -> DataFr
 
 
 CUSTOM_WHOLE_WINDOW_SQL = SENSOR_WINDOWS_SQL
+
+
+def custom_ordered_reduce(spark: SparkSession, folder: str, reduce_fn=page_changes) -> DataFrame:
+    """Each user's clicks folded in arrival order by a user function; by default how often the page changed."""
+    own = clicks(spark, folder).select(*USER, *ARRIVAL, F.col("url").alias("first_url"), F.col("url").alias("last_url"),
+                                       F.lit(0).cast("bigint").alias("changes"))
+    return udfs.reduce_in_order(own, USER, ARRIVAL, ["first_url", "last_url", "changes"], reduce_fn)
+
+
+CUSTOM_ORDERED_REDUCE_SQL = """
+WITH o AS (SELECT user_name, url, row_number() OVER w AS n, lag(url) OVER w AS before
+           FROM click_stream WINDOW w AS (PARTITION BY user_name ORDER BY arrival_ms, seq))
+SELECT user_name, arg_min({'u': url}, n).u AS first_url, arg_max({'u': url}, n).u AS last_url,
+       count(*) FILTER (n > 1 AND url IS DISTINCT FROM before) AS changes
+FROM o GROUP BY user_name
+"""

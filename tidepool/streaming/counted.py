@@ -16,12 +16,12 @@ from tidepool.streaming.runner import read_output, run_versioned
 from tidepool.streaming.watermarked import last_time, max_state, seeded_trace
 
 #: 0 for rows of state, 1 for rows of the micro-batch.
-_NEW = "__new"
+NEW = "__new"
 
 
-def _after_state(rows: DataFrame, state: DataFrame | None) -> DataFrame:
-    rows = rows.withColumn(_NEW, F.lit(1))
-    return rows if state is None else rows.unionByName(state.withColumn(_NEW, F.lit(0)), allowMissingColumns=True)
+def after_state(rows: DataFrame, state: DataFrame | None) -> DataFrame:
+    rows = rows.withColumn(NEW, F.lit(1))
+    return rows if state is None else rows.unionByName(state.withColumn(NEW, F.lit(0)), allowMissingColumns=True)
 
 
 # --- running counts that idle keys lose ----------------------------------------------------
@@ -32,22 +32,22 @@ def expiring_count_step(keys: Sequence[str], order_by: Sequence[str], ts_col: st
     A key whose count would start anew with whatever comes next leaves the state, whether or not it returns. Times from before
     a new start lie further back than any later one, so the largest of all the key's times decides alone.
     """
-    order = [_NEW, *order_by]
+    order = [NEW, *order_by]
 
     def step(batch: DataFrame, batch_id: int, prev: Mapping[str, DataFrame | None]):
         seed = last_time(prev["watermark"])
-        rows = _after_state(seeded_trace(batch, order_by, ts_col, 1, seed).withColumn("visits", F.lit(1).cast("long")), prev["counts"])
+        rows = after_state(seeded_trace(batch, order_by, ts_col, 1, seed).withColumn("visits", F.lit(1).cast("long")), prev["counts"])
         slices = cut(rows, order, keys)
         numbered = ordered_scan(slices.place(rows), order, [Running(None, "max", F.col(ts_col), before="__last"),
                                                             Running("__n", "sum", F.col("visits"))], keys, slices=slices)
         fresh = F.col("__last").isNull() | F.coalesce(F.col("wm_before") >= F.col("__last") + gap_ms, F.lit(False))
-        marked = numbered.withColumn("__from", F.when(fresh & (F.col(_NEW) == 1), F.col("__n") - 1))
+        marked = numbered.withColumn("__from", F.when(fresh & (F.col(NEW) == 1), F.col("__n") - 1))
         counted = ordered_scan(marked, order, [Running("__base", "max", F.col("__from"))], keys, slices=slices).drop(BLOCK)
         counted = counted.withColumn("visits", F.col("__n") - F.coalesce("__base", F.lit(0))).persist()
         newest = max_state(batch, ts_col, seed)
         reached = F.lit(newest.first()["max_ts"]).cast("long") - 1
         latest = counted.groupBy(*keys).agg(F.max(ts_col).alias(ts_col), F.max_by("visits", F.struct(*order)).alias("visits"))
-        outputs = {"counts": counted.where(F.col(_NEW) == 1).select(id_col, *keys, "visits")}
+        outputs = {"counts": counted.where(F.col(NEW) == 1).select(id_col, *keys, "visits")}
         return outputs, {"watermark": newest, "counts": latest.where(F.col(ts_col) + gap_ms > reached)}, [counted]
 
     return step
@@ -76,8 +76,8 @@ def sliding_totals_step(keys: Sequence[str], order_by: Sequence[str], value_col:
     def step(batch: DataFrame, batch_id: int, prev: Mapping[str, DataFrame | None]):
         groups = prev["groups"]
         had = None if groups is None else groups.groupBy(*keys).agg(F.max("until").alias("__one"))
-        rows = _after_state(batch.withColumn("__one", F.lit(1).cast("long")), had)
-        numbered = ordered_scan(rows, [_NEW, *order_by], [Running("__r", "sum", F.col("__one"))], keys).where(F.col(_NEW) == 1)
+        rows = after_state(batch.withColumn("__one", F.lit(1).cast("long")), had)
+        numbered = ordered_scan(rows, [NEW, *order_by], [Running("__r", "sum", F.col("__one"))], keys).where(F.col(NEW) == 1)
         value = F.col(value_col)
         fresh = numbered.withColumn("group", F.expr(f"(__r - 1) div {width}")).groupBy(*group_key).agg(
             F.max("__r").alias("until"), F.max_by(id_col, "__r").alias("last"), F.sum(value.cast("long")).alias("total"),
