@@ -131,6 +131,13 @@ def part_marks(words: Words) -> Words:
     return Words(data, starts, first, np.repeat(np.arange(len(first) - 1), np.diff(first)))
 
 
+def word_texts(words: Words, at: np.ndarray) -> list[str]:
+    """The words at some places, as text; a space follows each in the data."""
+    size = words.starts[at + 1] - words.starts[at]
+    take = np.arange(size.sum()) + np.repeat(words.starts[at] - np.cumsum(size) + size, size)
+    return words.data[take].tobytes().decode().split(" ")[:-1]
+
+
 class WordIds:
     """Token ids of words, remembered by the words' hashes."""
 
@@ -168,8 +175,7 @@ class WordIds:
         inside = place < len(self.hashes)
         new[inside] = self.hashes[place[inside]] != own[inside]
         if new.any():
-            texts = [words.join(i, i + 1).decode() for i in at[new]]
-            found = self.encode(texts)
+            found = self.encode(word_texts(words, at[new]))
             size = np.array([len(x) for x in found], dtype=np.int32)
             self.first = np.insert(self.first, place[new], len(self.ids) + np.cumsum(size) - size)
             self.size = np.insert(self.size, place[new], size)

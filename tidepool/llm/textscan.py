@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[32, *range(9, 14)]] = True
@@ -133,7 +134,7 @@ def same_spans(data: np.ndarray, a: np.ndarray, b: np.ndarray, lengths: np.ndarr
 def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """The rows again, in batches of about most_bytes of text or of one longer text."""
     for batch in batches:
-        sizes = np.array([len(x) for x in as_bytes(batch.column(column))], dtype=np.int64)
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         part = (np.cumsum(sizes) - sizes) // most_bytes
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for start, stop in zip(edges, edges[1:], strict=False):
@@ -143,7 +144,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int) -> I
 
 def covered(spans: pa.ListArray, first: np.ndarray) -> np.ndarray:
     """Marks the units that spans cover; first has each text's first unit and, at its end, the number of units."""
-    sizes = pa.compute.fill_null(pa.compute.list_value_length(spans), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False)
     flat = spans.flatten()
     owner = np.repeat(np.arange(len(sizes)), sizes)
     level = np.zeros(first[-1] + 1, dtype=np.int32)
