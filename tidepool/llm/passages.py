@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,7 +26,7 @@ from tidepool.llm.layout import bucket_count, with_spans
 from tidepool.llm.textscan import as_bytes, covered, hash_runs, hash_spans, mix, same_spans, scan_words, slices, sliding_min
 
 #: Text read at once by a task, and text whose windows meet in one bucket.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 BUCKET_BYTES = 12 << 20
 #: Words of the runs that a minimiser is chosen from. Runs of few bytes hold common words; they are chosen last.
 RUN_WORDS = 3
@@ -115,6 +116,7 @@ def _pack(window: int, buckets: int, frequent: np.ndarray) -> Callable[[Iterator
             start, length = words.starts[at], words.starts[at + size + window - 1] - words.starts[at]
             equal = mix(windows[at] + np.uint64(3) * windows[at + size - 1] + size.astype(np.uint64))
             doc = ids[words.text[at]]
+            del runs, common, whole, opens, windows
             known = _known(words.data, start, length, equal, doc)
             word_at = (at - words.first[words.text[at]]).astype(np.int32)
             place = mix(smallest[at])
@@ -172,8 +174,8 @@ def _resolve(window: int) -> Callable[[pa.Table], pa.Table]:
 
     def run(table: pa.Table) -> pa.Table:
         codec = pa.Codec("zstd")
-        known = table.filter(pa.compute.is_null(table["text"]))
-        table = table.filter(pa.compute.is_valid(table["text"]))
+        known = table.filter(pc.is_null(table["text"]))
+        table = table.filter(pc.is_valid(table["text"]))
         doc, start, size = _arrays(known)
         found = [(doc, start, start + size + window - 1)]
         texts = [codec.decompress(x[8:], int.from_bytes(x[:8], "little"), asbytes=True) for x in table["text"].to_pylist()]

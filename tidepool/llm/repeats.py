@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,8 +129,8 @@ def _resolve(length: int) -> Callable[[pa.Table], pa.Table]:
     """The byte spans of a bucket's repeated strings."""
 
     def run(table: pa.Table) -> pa.Table:
-        known = table.filter(pa.compute.is_null(table["text"]))
-        table = table.filter(pa.compute.is_valid(table["text"]))
+        known = table.filter(pc.is_null(table["text"]))
+        table = table.filter(pc.is_valid(table["text"]))
         doc, start, size, *_ = _unpacked(known)
         found = [(doc, start, start + size + length - 1)]
         if table.num_rows:
