@@ -147,18 +147,30 @@ class WordIds:
 
         self.whole = Tokenizer.from_str(tokenizer)
         self.plain = Tokenizer(self.whole.model)
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        bytes_only = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), bytes_only])
+        tokens = self.whole.get_vocab(with_added_tokens=True)
+        self.closes = np.zeros(max(tokens.values()) + 1, dtype=bool)
+        self.closes[[i for x, i in tokens.items() if x.endswith(self.whole.model.end_of_word_suffix)]] = True
         self.forget()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Each word's ids; those of plain letters skip the steps that leave them as they are."""
-        out: list[list[int]] = [[]] * len(texts)
-        plain = [_PLAIN.fullmatch(x) is not None for x in texts]
-        for tokenizer, kind in ((self.plain, True), (self.whole, False)):
-            at = [i for i, x in enumerate(plain) if x is kind]
-            for i, found in zip(at, tokenizer.encode_batch_fast([texts[i] for i in at], add_special_tokens=False), strict=True):
-                out[i] = found.ids
-        return out
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids, and where each word's begin there and how many they are.
+
+        Words of plain letters are encoded as one text, without the steps that leave them as they are; each ends with its only id
+        that closes a word.
+        """
+        plain = np.array([_PLAIN.fullmatch(x) is not None for x in texts], dtype=bool)
+        text = " ".join(x for x, own in zip(texts, plain, strict=True) if own)
+        ids = np.array(self.plain.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        others = [x for x, own in zip(texts, plain, strict=True) if not own]
+        found = [x.ids for x in self.whole.encode_batch_fast(others, add_special_tokens=False)]
+        size, first = np.empty(len(texts), dtype=np.int32), np.empty(len(texts), dtype=np.int64)
+        size[plain] = np.diff(np.flatnonzero(self.closes[ids]), prepend=-1)
+        size[~plain] = [len(x) for x in found]
+        first[plain] = np.cumsum(size[plain]) - size[plain]
+        first[~plain] = len(ids) + np.cumsum(size[~plain]) - size[~plain]
+        return np.concatenate([ids, np.array([i for x in found for i in x], dtype=np.uint32)]), first, size
 
     def forget(self) -> None:
         self.hashes, self.first, self.size, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.uint32)
@@ -175,12 +187,11 @@ class WordIds:
         inside = place < len(self.hashes)
         new[inside] = self.hashes[place[inside]] != own[inside]
         if new.any():
-            found = self.encode(word_texts(words, at[new]))
-            size = np.array([len(x) for x in found], dtype=np.int32)
-            self.first = np.insert(self.first, place[new], len(self.ids) + np.cumsum(size) - size)
+            ids, first, size = self.encode(word_texts(words, at[new]))
+            self.first = np.insert(self.first, place[new], len(self.ids) + first)
             self.size = np.insert(self.size, place[new], size)
             self.hashes = np.insert(self.hashes, place[new], own[new])
-            self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], dtype=np.uint32)])
+            self.ids = np.concatenate([self.ids, ids])
             place = np.searchsorted(self.hashes, own)
         first, size = self.first[place][back], self.size[place][back].astype(np.int64)
         take = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
