@@ -2,8 +2,8 @@
 
 Each route has a condition and a projection.  Rather than filtering the input
 once per route, every row is tagged with the routes it takes and exploded, so
-the input is read once; writing the result partitioned by ``output`` then
-gives one separate folder per route.  Routes may overlap.
+the input is read once; :func:`tidepool.sinks.outputs.delivered` then writes
+each route to a folder of its own.  Routes may overlap.
 """
 
 from __future__ import annotations
@@ -27,8 +27,3 @@ def route(df: DataFrame, routes: Mapping[str, tuple[Column, Sequence[str | Colum
                              F.struct(F.lit(name).alias(output_col), projected.alias("row"))))
     exploded = df.select(F.explode(F.filter(F.array(*tagged), lambda x: x.isNotNull())).alias("__r"))
     return exploded.select(F.col(f"__r.{output_col}").alias(output_col), "__r.row.*")
-
-
-def write_routes(routed: DataFrame, path: str, output_col: str = "output", fmt: str = "parquet") -> None:
-    """Write each route to its own folder ``<path>/<output_col>=<name>`` in a single pass."""
-    routed.write.mode("overwrite").partitionBy(output_col).format(fmt).save(path)

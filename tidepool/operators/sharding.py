@@ -2,7 +2,7 @@
 
 Each function returns a deterministic ``shard`` column (an ``int`` from 0 to
 n-1), so reruns and retried tasks give the same placement, and the result can
-be written with :func:`write_sharded`.
+be written with :func:`tidepool.sinks.outputs.delivered`.
 """
 
 from __future__ import annotations
@@ -49,15 +49,10 @@ def replicate(df: DataFrame, n: int) -> DataFrame:
 
 
 def single(df: DataFrame) -> DataFrame:
-    """All rows in shard 0 and in one partition; the work upstream stays parallel."""
-    return df.withColumn("shard", F.lit(0).cast("int")).repartition(1)
+    """All rows in shard 0; :func:`tidepool.sinks.outputs.delivered_single` writes them as one file."""
+    return df.withColumn("shard", F.lit(0).cast("int"))
 
 
 def by_rule(df: DataFrame, rule: Column) -> DataFrame:
     """Shard chosen by a user expression over the row."""
     return df.withColumn("shard", rule.cast("int"))
-
-
-def write_sharded(df: DataFrame, path: str, shard_col: str = "shard", fmt: str = "parquet") -> None:
-    """Write one folder per shard, each shard's rows gathered by one writer task."""
-    (df.repartition(shard_col).write.mode("overwrite").partitionBy(shard_col).format(fmt).save(path))

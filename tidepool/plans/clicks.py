@@ -15,6 +15,7 @@ from tidepool.operators import routing, sharding
 from tidepool.operators.scan import Running, global_rank, ordered_scan
 from tidepool.operators.windows import (assigned, count_sliding, count_tumbling, numbered, session_counts,
                                         sliding, tumbling, tumbling_assigner, window_counts)
+from tidepool.sinks.outputs import delivered, delivered_single
 from tidepool.sources.tables import read_table
 
 ARRIVAL = ["arrival_ms", "seq"]
@@ -200,13 +201,13 @@ CLICK_TO_USER_ONE_SQL = "SELECT seq, user_name, CAST(1 AS INTEGER) AS one FROM c
 
 
 def click_side_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every click routed to 'main' and to 'side-output', both keeping the click's fields."""
+    """Every click written to the outputs 'main' and 'side-output', both keeping the click's fields."""
     cols = ["seq", "user_name", "url", "ts_ms"]
     routes = {
         "main": (F.lit(True), cols),
         "side-output": (F.lit(True), cols),
     }
-    return routing.route(clicks(spark, folder), routes)
+    return delivered(routing.route(clicks(spark, folder), routes), "click-outputs", "output")
 
 
 CLICK_SIDE_OUTPUTS_SQL = """
@@ -298,19 +299,24 @@ SELECT m.seq, v.user_name AS leader, v.visits AS leader_visits FROM m JOIN v ON
 ALL_COLS = ["seq", "user_name", "url", "ts_ms", "arrival_ms"]
 
 
+def _sharded(rows: DataFrame) -> DataFrame:
+    """Written with one folder for each shard, and read back."""
+    return delivered(rows, "click-shards", "shard", gather=True)
+
+
 def shard_by_key(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
     """Clicks laid out in ``n`` shards, every user wholly in one."""
-    return sharding.by_key(clicks(spark, folder), ["user_name"], n).select(*ALL_COLS, "shard")
+    return _sharded(sharding.by_key(clicks(spark, folder), ["user_name"], n).select(*ALL_COLS, "shard"))
 
 
 def shard_random(spark: SparkSession, folder: str, n: int = 8, seed: int = 7) -> DataFrame:
     """Clicks spread over ``n`` shards by a seeded hash of ``seq``, repeatably."""
-    return sharding.spread(clicks(spark, folder), "seq", n, seed).select(*ALL_COLS, "shard")
+    return _sharded(sharding.spread(clicks(spark, folder), "seq", n, seed).select(*ALL_COLS, "shard"))
 
 
 def shard_round_robin(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
     """Clicks dealt to ``n`` shards in turn in arrival order."""
-    return sharding.round_robin(clicks(spark, folder), ARRIVAL, n).select("seq", "shard")
+    return _sharded(sharding.round_robin(clicks(spark, folder), ARRIVAL, n).select("seq", "shard"))
 
 
 SHARD_ROUND_ROBIN_SQL = """
@@ -321,7 +327,7 @@ SELECT seq, CAST((row_number() OVER (ORDER BY arrival_ms, seq) - 1) % 4 AS INTEG
 def shard_rescale(spark: SparkSession, folder: str, factor: int = 2) -> DataFrame:
     """Each of 2 source shards (``seq mod 2``) split in turn among its own ``factor`` targets."""
     c = clicks(spark, folder).withColumn("source_shard", F.pmod(F.col("seq"), F.lit(2)).cast("int"))
-    return sharding.rescale(c, "source_shard", ARRIVAL, factor).select("seq", "source_shard", "shard")
+    return _sharded(sharding.rescale(c, "source_shard", ARRIVAL, factor).select("seq", "source_shard", "shard"))
 
 
 SHARD_RESCALE_SQL = """
@@ -335,7 +341,7 @@ FROM s
 
 def shard_replicate(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
     """Every click copied to each of ``n`` shards."""
-    return sharding.replicate(clicks(spark, folder).select("seq", "user_name", "url", "ts_ms"), n)
+    return _sharded(sharding.replicate(clicks(spark, folder).select("seq", "user_name", "url", "ts_ms"), n))
 
 
 SHARD_REPLICATE_SQL = """
@@ -344,9 +350,9 @@ SELECT seq, user_name, url, ts_ms, CAST(s AS INTEGER) AS shard FROM click_stream
 
 
 def shard_single(spark: SparkSession, folder: str) -> DataFrame:
-    """Clicks per user, aggregated in parallel, then gathered in shard 0 to be written as one file."""
+    """Clicks per user, aggregated in parallel, then gathered in shard 0 and written as one file."""
     per_user = clicks(spark, folder).groupBy("user_name").agg(F.count(F.lit(1)).alias("clicks"))
-    return sharding.single(per_user)
+    return delivered_single(sharding.single(per_user), "clicks-per-user")
 
 
 SHARD_SINGLE_SQL = """
@@ -357,7 +363,7 @@ SELECT user_name, count(*) AS clicks, CAST(0 AS INTEGER) AS shard FROM click_str
 def shard_custom(spark: SparkSession, folder: str) -> DataFrame:
     """Shards chosen by a user rule: the user name's length in code points, modulo 4 (null: 0)."""
     rule = F.pmod(F.coalesce(F.length("user_name"), F.lit(0)), F.lit(4))
-    return sharding.by_rule(clicks(spark, folder), rule).select("seq", "user_name", "shard")
+    return _sharded(sharding.by_rule(clicks(spark, folder), rule).select("seq", "user_name", "shard"))
 
 
 SHARD_CUSTOM_SQL = """

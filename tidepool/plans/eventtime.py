@@ -22,6 +22,7 @@ from tidepool.operators.timers import event_time_followups as _followups
 from tidepool.operators.watermarks import with_watermark
 from tidepool.operators.windows import tumbling, window_counts
 from tidepool.plans.clicks import ARRIVAL, USER, timed_clicks
+from tidepool.sinks.outputs import delivered
 
 SIZE = 5000
 
@@ -106,10 +107,10 @@ FROM t, d GROUP BY delay_ms
 # --- late data ------------------------------------------------------------------------
 
 def late_row_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Each click sent to 'late' when behind the shared watermark, else to 'main'."""
+    """Each click written to the output 'late' when behind the shared watermark, else to 'main'."""
     t = traced(spark, folder)
-    return route(t, {"main": (~F.col("late"), ["seq", "ts_ms"]), "late": (F.col("late"), ["seq", "ts_ms"])}) \
-        .select("seq", "ts_ms", "output")
+    split = route(t, {"main": (~F.col("late"), ["seq", "ts_ms"]), "late": (F.col("late"), ["seq", "ts_ms"])})
+    return delivered(split.select("seq", "ts_ms", "output"), "late-rows", "output")
 
 
 LATE_ROW_SPLIT_SQL = _TRACE_SQL.format(lag=1) + """
@@ -165,7 +166,7 @@ ON l.user_name IS NOT DISTINCT FROM n.user_name AND l.window_start = n.window_st
 
 
 def late_window_side_output(spark: SparkSession, folder: str) -> DataFrame:
-    """Window counts of the on-time rows ('window') plus every expired row on its own ('late')."""
+    """Window counts of the on-time rows, written to the output 'window', and every expired row on its own, to 'late'."""
     w = _windowed(spark, folder).withColumn("__late", lt.closed_before(0))
     counts = window_counts(w.where(~F.col("__late")), USER).select(
         F.lit("window").alias("output"), "user_name", "window_start", "window_end", "clicks",
@@ -173,7 +174,7 @@ def late_window_side_output(spark: SparkSession, folder: str) -> DataFrame:
     late = w.where(F.col("__late")).select(
         F.lit("late").alias("output"), "user_name", "window_start", "window_end",
         F.lit(None).cast("bigint").alias("clicks"), "seq", "ts_ms")
-    return counts.unionByName(late)
+    return delivered(counts.unionByName(late), "window-outputs", "output")
 
 
 LATE_WINDOW_SIDE_OUTPUT_SQL = _TRACE_SQL.format(lag=1) + _WINDOWED_SQL + """

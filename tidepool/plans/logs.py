@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.parse import parse_clicks, split_valid
 from tidepool.functions.render import event_text
 from tidepool.operators.windows import tumbling, window_counts
+from tidepool.sinks.outputs import delivered, new_folder
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import decode_values
 
@@ -51,13 +52,29 @@ def read_click_ingest(spark: SparkSession, out_path: str) -> tuple[DataFrame, Da
 
 
 def unique_click_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Each click once, whichever of the text files and topic messages brought it, with its number of lines in both."""
-    log = read_table(spark, folder, "click_log").select("value", F.lit(1).alias("in_file"))
-    topic = topic_records(spark, folder).where(F.is_valid_utf8(F.col("value").cast("string")))
-    lines = log.union(topic.select(F.col("value").cast("string"), F.lit(0)))
-    good, _ = split_valid(parse_clicks(lines, keep=("in_file",)))
-    return good.groupBy("user_name", "url", "ts_ms").agg(
+    """Each click once, whichever of the text files and topic messages brought it, with its number of lines in both.
+
+    One pass over both sources writes valid lines and, as their own bytes, quarantined ones; the clean table comes from the former.
+    """
+    path = new_folder(spark, "clean-clicks")
+    write_click_lines(read_table(spark, folder, "click_log"), topic_records(spark, folder), f"{path}/lines")
+    lines = spark.read.schema("user_name string, url string, ts_ms bigint, in_file int, kind string").parquet(f"{path}/lines")
+    clean = lines.where("kind = 'clicks'").groupBy("user_name", "url", "ts_ms").agg(
         F.sum("in_file").alias("file_lines"), F.sum(1 - F.col("in_file")).alias("messages"))
+    clean.write.parquet(f"{path}/clicks")
+    return spark.read.schema(clean.schema).parquet(f"{path}/clicks")
+
+
+def write_click_lines(log: DataFrame, topic: DataFrame, out_path: str) -> None:
+    """Write the lines of text files and messages below ``kind=clicks`` and, unchanged, ``kind=quarantine`` of a new folder."""
+    raw = log.select(F.col("value").cast("binary").alias("raw"), F.lit(1).alias("in_file")).union(topic.select("value", F.lit(0)))
+    text = F.col("raw").cast("string")
+    lines = raw.withColumn("line", F.when(F.is_valid_utf8(text), text))
+    parsed = parse_clicks(lines, "line", keep=("raw", "in_file"))
+    kind = F.when(F.col("valid"), "clicks").otherwise("quarantine").alias("kind")
+    kept = [F.when(F.col("valid"), F.col(c)).alias(c) for c in ("user_name", "url", "ts_ms")]
+    value = F.when(~F.col("valid"), F.col("raw")).alias("value")
+    parsed.select(kind, "in_file", *kept, value).write.partitionBy("kind").parquet(out_path)
 
 
 UNIQUE_CLICK_LOAD_SQL = """
@@ -72,8 +89,10 @@ FROM v WHERE ts_ms IS NOT NULL GROUP BY ALL
 
 
 def click_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid clicks parsed from the click log; repeats are kept."""
-    return parse_click_lines(read_table(spark, folder, "click_log"))[0]
+    """Valid clicks of the click log, written to a table beside the quarantined lines; repeats are kept."""
+    path = new_folder(spark, "click-log")
+    write_click_ingest(read_table(spark, folder, "click_log"), path)
+    return read_click_ingest(spark, path)[0]
 
 
 CLICK_FILE_INGEST_SQL = "WITH src AS (SELECT value AS line FROM click_log)," + _CLICK_FIELDS_SQL + """
@@ -106,8 +125,10 @@ def render_topic_clicks(records: DataFrame, zone: str = "UTC") -> tuple[DataFram
 
 
 def kafka_click_etl(spark: SparkSession, folder: str) -> DataFrame:
-    """Click messages rendered as Event text, one published message per valid input message."""
-    return render_topic_clicks(topic_records(spark, folder))[0]
+    """Click messages rendered as Event text, one for each valid input message; the others go to the output 'dead-letter'."""
+    published, dead = (rows.withColumn("output", F.lit(name)) for rows, name in
+                       zip(render_topic_clicks(topic_records(spark, folder)), ("published", "dead-letter")))
+    return delivered(published.union(dead), "click-messages", "output").where("output = 'published'").drop("output")
 
 
 KAFKA_CLICK_ETL_SQL = """WITH src AS (SELECT partition, "offset", decode(value) AS line FROM click_topic),""" + \

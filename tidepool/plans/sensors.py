@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.parse import parse_sensors, split_valid
 from tidepool.functions.render import window_report
 from tidepool.operators.windows import tumbling
+from tidepool.sinks.outputs import new_folder
 from tidepool.sources.tables import read_table
 
 _VALID_SQL = r"""
@@ -44,8 +45,11 @@ def quarantined_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed readings; the invalid lines are available from :func:`quarantined_readings`."""
-    return valid_readings(spark, folder)
+    """Parsed readings, written to a table of their own beside the quarantined lines."""
+    path = new_folder(spark, "sensor-feed")
+    write_sensor_feed(spark, folder, path)
+    both = spark.read.schema("seq bigint, sensor_id int, temperature int, ts_ms bigint, kind string").parquet(path)
+    return both.where("kind = 'readings'").drop("kind")
 
 
 def write_sensor_feed(spark: SparkSession, folder: str, out_path: str) -> None:

@@ -36,17 +36,10 @@ def build_session(master: str | None = None, app_name: str = "tidepool",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
-
-    Streaming jobs keep their progress and state below it when the caller does
-    not pass an explicit location.  It must be a reliable shared path
-    (HDFS, object store); it is never invented here.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise ValueError("spark.checkpoint.dir is not set; pass an explicit checkpoint location")
-    return path
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for results and intermediate tables: the one for checkpoints or, where none is set, one in the warehouse."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return named or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints"
 
 
 def default_blocks(spark: SparkSession) -> int:
