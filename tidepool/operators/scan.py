@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tidepool.session import default_blocks
+from tidepool.session import default_blocks, saved
 
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
 #: Sampled rows per block; the sample held by the Spark driver is this times the number of blocks.
@@ -199,7 +199,8 @@ def first_reaching(events: DataFrame, value: Column, order_by: Sequence[str], ca
     wanted = (keyed.where(F.col("__cell").isNotNull()).select("__cell").distinct()
               .withColumn("__best", F.lit(None).cast(ev.schema["__best"].dataType))
               .withColumn("__kind", F.lit(1)))
-    both = ev.unionByName(wanted).withColumn("__desc", F.bitwise_not(F.col("__cell")))
+    # One row for each cell, which the scan reads three times.
+    both = saved(ev.unionByName(wanted)).withColumn("__desc", F.bitwise_not(F.col("__cell")))
     scanned = ordered_scan(both, ["__desc", "__kind"], [Running("__hit", "min", F.col("__best"))], blocks=blocks)
     answers = scanned.where(F.col("__kind") == 1).select("__cell", F.col("__hit").alias("hit"))
     return keyed.join(answers, on="__cell", how="left").drop("__cell")

@@ -22,6 +22,7 @@ from tidepool.operators.timers import event_time_followups as _followups
 from tidepool.operators.watermarks import with_watermark
 from tidepool.operators.windows import tumbling, window_counts
 from tidepool.plans.clicks import ARRIVAL, USER, timed_clicks
+from tidepool.session import saved
 from tidepool.sinks.outputs import delivered
 
 SIZE = 5000
@@ -187,13 +188,17 @@ FROM w WHERE coalesce(wm_before >= window_end - 1, false)
 """
 
 
+#: What later steps need of a traced click.
+_TRACED = [*USER, *ARRIVAL, "ts_ms", "wm_before", "wm_after"]
+
+
 # --- firing ---------------------------------------------------------------------------
 
 def _fired_counts(spark: SparkSession, folder: str, delay_ms: int, advance: Column, lag_ms: int,
                   formula=None, carry=("seq",)) -> DataFrame:
     w = _windowed(spark, folder, delay_ms, advance if advance is not None else None, formula)
-    counts = window_counts(w.where(~lt.closed_before(0)), USER)
-    return lt.window_closings(w, counts, ARRIVAL, list(carry), advance, lag_ms, SIZE)
+    counts = saved(window_counts(w.where(~lt.closed_before(0)), USER))
+    return lt.window_closings(timed_clicks(spark, folder), counts, ARRIVAL, list(carry), advance, lag_ms, SIZE)
 
 
 def on_time_window_firing(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,13 +270,13 @@ FROM f GROUP BY 1
 
 def allowed_lateness_updates(spark: SparkSession, folder: str, lateness_ms: int = 3000) -> DataFrame:
     """5-second counts fired on time, re-emitted in full for each late row within the allowed lateness."""
-    w = _windowed(spark, folder)
+    w = saved(_windowed(spark, folder).select(*_TRACED, "window_start", "window_end"))
     return lt.allowed_lateness_emissions(w, USER, ARRIVAL, lateness_ms, SIZE, F.col("ts_ms"), 1)
 
 
 def early_firing_windows(spark: SparkSession, folder: str, interval_ms: int = 1000) -> DataFrame:
     """5-second counts emitted each time the watermark passes a whole second, then once as final."""
-    w = _windowed(spark, folder)
+    w = saved(_windowed(spark, folder).select(*_TRACED, "window_start", "window_end"))
     return lt.early_firing_emissions(w, USER, ARRIVAL, SIZE, interval_ms, F.col("ts_ms"), 1)
 
 
@@ -279,4 +284,4 @@ def early_firing_windows(spark: SparkSession, folder: str, interval_ms: int = 10
 
 def event_time_followups(spark: SparkSession, folder: str, delay_ms: int = 10_000) -> DataFrame:
     """Per-user follow-ups ``delay_ms`` after each click in event time, with the row that fires each."""
-    return _followups(traced(spark, folder), USER, ARRIVAL, "ts_ms", delay_ms, F.col("ts_ms"), 1)
+    return _followups(saved(traced(spark, folder).select(*_TRACED)), USER, ARRIVAL, "ts_ms", delay_ms, F.col("ts_ms"), 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every tidepool job is written for: UTC rendering, adaptive
 #: execution with skew-join splitting, Arrow for pandas hand-offs, no web UI,
@@ -42,6 +42,14 @@ def shared_folder(spark: SparkSession) -> str:
     return named or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints"
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared folder, for steps that several others build on."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def default_blocks(spark: SparkSession) -> int:
     """Number of order-contiguous blocks used by the ordered scans.
 
