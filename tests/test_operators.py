@@ -166,3 +166,10 @@ def test_user_functions_match_built_ins(spark):
     whole = udfs.process_groups(df, keys, lambda k, pdf: pd.DataFrame([(*k, len(pdf))], columns=[*keys, "clicks"]),
                                 "user_name string, window_start bigint, window_end bigint, clicks long")
     assert {tuple(r[:3]): r.clicks for r in whole.collect()} == expected
+
+
+def test_whole_group_function_sees_exact_values(spark):
+    """Whole numbers stay whole and exact beside missing ones, and a function can return plain tuples."""
+    df = spark.createDataFrame([("a", (1 << 60) + 1), ("a", None), (None, 3)], "name string, n long")
+    found = udfs.process_groups(df, ["name"], lambda key, rows: [(*key, r.n) for r in rows], "name string, n long")
+    assert {tuple(r) for r in found.collect()} == {("a", (1 << 60) + 1), ("a", None), (None, 3)}

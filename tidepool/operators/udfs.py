@@ -10,6 +10,7 @@ never as all its rows.
 from __future__ import annotations
 
 import functools
+from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Protocol
 
@@ -56,17 +57,6 @@ def flat_map(df: DataFrame, generator: Callable[[pd.DataFrame], pd.DataFrame],
     return df.mapInPandas(run, schema)
 
 
-def _groups(batch: pd.DataFrame, keys: Sequence[str]):
-    return batch.groupby(list(keys), dropna=False, sort=False) if keys else [((), batch)]
-
-
-
-def _key_tuple(key, n: int) -> tuple:
-    if n == 1 and not isinstance(key, tuple):
-        return (key,)
-    return tuple(key)
-
-
 def _clean(v):
     return None if (v is not None and not isinstance(v, str) and pd.isna(v)) else v
 
@@ -186,20 +176,38 @@ def aggregate_groups(df: DataFrame, keys: Sequence[str], inputs: Sequence[str],
     return by_sorted_keys(partials, keys, final, result_schema)
 
 
-def process_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
+def process_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[tuple, list[tuple]], Iterable[tuple] | pd.DataFrame],
                    schema: StructType | str) -> DataFrame:
     """Run ``fn(key, rows)`` over all rows of each key (for example a key and its window bounds).
 
-    The function sees a whole group at once, so it suits bounded groups such
-    as one sensor's 5-second window; mergeable logic belongs in
-    :func:`aggregate_groups`, which never gathers a group.  Groups are handed
-    over from key-sorted partitions, many per Arrow batch.
+    ``rows`` is a list of named tuples, which costs little for the many small groups that windows make; ``fn`` returns output
+    rows as tuples or as a pandas DataFrame.  It sees a whole group at once, so it suits bounded groups such as one sensor's
+    5-second window; mergeable logic belongs in :func:`aggregate_groups`, which never gathers a group.
     """
-    def handle(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = [fn(_key_tuple(key, len(keys)), group) for key, group in _groups(rows, keys)]
-        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
+    output = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow = to_arrow_schema(output)
+    record = namedtuple("Record", df.columns, rename=True)
+    at = [df.columns.index(k) for k in keys]
+
+    def results(key: tuple, rows: list[tuple]) -> Iterable[tuple]:
+        found = fn(key, rows)
+        return found.itertuples(index=False, name=None) if isinstance(found, pd.DataFrame) else found
 
-    return by_sorted_keys(df, keys, handle, schema)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held = None, []
+        for batch in batches:
+            done = []
+            for row in map(record._make, zip(*[c.to_pylist() for c in batch.columns], strict=True)):
+                own = tuple([row[i] for i in at])
+                if own != group:
+                    if held:
+                        done.extend(results(group, held))
+                    group, held = own, []
+                held.append(row)
+            yield _arrow_batch(done, arrow)
+        yield _arrow_batch(list(results(group, held)) if held else [], arrow)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, output)
 
 
 def reduce_in_order(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], values: Sequence[str],

@@ -79,11 +79,10 @@ class MeanTimestamp:
         return (((int(acc[0]) << 24) + int(acc[1])) / int(acc[2]),)
 
 
-def high_low(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+def high_low(key: tuple, rows: list[tuple]) -> list[tuple]:
     """The example whole-window function: one row with the window's highest and lowest temperature."""
-    sensor_id, start, end = key
-    return pd.DataFrame([(sensor_id, start, end, rows["temperature"].max(), rows["temperature"].min())],
-                        columns=["sensor_id", "window_start", "window_end", "max_temp", "min_temp"])
+    temperatures = [r.temperature for r in rows]
+    return [(*key, max(temperatures), min(temperatures))]
 
 
 # --- jobs -----------------------------------------------------------------------------
