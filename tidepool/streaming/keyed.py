@@ -1,71 +1,85 @@
 """Per-key logic with state that lives across micro-batches and restarts.
 
-The user supplies a processor: an initial state and a function that takes
-the state and one key's rows of a micro-batch, sorted in arrival order, and
-returns the new state and its output rows.  Spark keeps the state per key in
-the checkpointed state store, so a restart continues where it stopped, and a
-key's rows per micro-batch are bounded by the batch size.
+The user supplies a processor: an initial state and a function that takes a
+key, its state and one row, in arrival order, and returns the new state and
+its output row.  Keys are dealt out to a fixed number of groups, and Spark
+keeps one state for each group in the checkpointed state store.  So many keys
+cost few calls, a restart continues where it stopped, and the rows that a task
+holds at once are bounded by the size of a micro-batch.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+#: Groups that share out the keys. A stream's checkpoint depends on it.
+GROUPS = 512
+#: Rows turned into Python values at once.
+CHUNK = 20_000
+
 
 @dataclass(frozen=True)
 class KeyedProcessor:
-    """``step(key, state, rows) -> (state, output rows)``; ``state`` is a tuple matching ``state_schema``."""
+    """``step(key, state, row) -> (state, output row)``, where ``row`` is a dict and the output a tuple, or None for no output.
+
+    The state can be any value that pickle can store. Whole numbers arrive as floats where the column misses some values.
+    """
 
-    state_schema: str
     output_schema: str
-    initial: Callable[[], tuple]
-    step: Callable[[tuple, tuple, pd.DataFrame], tuple[tuple, pd.DataFrame]]
+    initial: Callable[[], Any]
+    step: Callable[[tuple, Any, dict[str, Any]], tuple[Any, tuple | None]]
 
 
 def process_keyed(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                   processor: KeyedProcessor) -> DataFrame:
-    """Run ``processor`` per key over a stream; one output per micro-batch row set (append mode)."""
+    """Run ``processor`` per key over a stream, with each key's rows of a micro-batch in order (append mode)."""
     output = StructType.fromDDL(processor.output_schema)
 
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def run(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True).sort_values(list(order_by), kind="stable")
-        current = state.get if state.exists else processor.initial()
-        current, out = processor.step(key, tuple(current), rows)
-        state.update(tuple(current))
-        yield out
-
-    return stream.groupBy(*keys).applyInPandasWithState(
-        run, output, StructType.fromDDL(processor.state_schema), "append", GroupStateTimeout.NoTimeout)
+        states = pickle.loads(state.get[0]) if state.exists else {}
+        for at in range(0, len(rows), CHUNK):
+            found = []
+            for row in _dicts(rows.iloc[at:at + CHUNK]):
+                key = tuple([row[k] for k in keys])
+                current = states[key] if key in states else processor.initial()
+                states[key], out = processor.step(key, current, row)
+                if out is not None:
+                    found.append(out)
+            yield pd.DataFrame(found, columns=output.names)
+        state.update((pickle.dumps(states),))
 
+    grouped = stream.withColumn("__group", F.pmod(F.xxhash64(*keys), F.lit(GROUPS))).groupBy("__group")
+    return grouped.applyInPandasWithState(run, output, "states binary", "append", GroupStateTimeout.NoTimeout)
 
-def counter(id_cols: Sequence[str], key_names: Sequence[str], count_name: str) -> KeyedProcessor:
-    """Example processor: a counter per key, emitted after every row (the running count)."""
-    out_cols = [*id_cols, *key_names, count_name]
 
-    def step(key: tuple, state: tuple, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
-        base = state[0]
-        out = rows[list(id_cols)].copy()
-        for name, value in zip(key_names, key):
-            out[name] = value
-        out[count_name] = range(base + 1, base + 1 + len(rows))
-        return (base + len(rows),), out[out_cols]
-
-    return KeyedProcessor("n bigint", "", lambda: (0,), step)
+def _dicts(rows: pd.DataFrame) -> Iterator[dict[str, Any]]:
+    """Each row as a dict, with None for missing values."""
+    columns = [rows[c].astype(object).where(rows[c].notna(), None).tolist() if rows[c].hasnans else rows[c].tolist() for c in rows]
+    names = list(rows.columns)
+    return (dict(zip(names, values)) for values in zip(*columns))
 
 
 def visit_counter() -> KeyedProcessor:
     """Visits so far per user at every click: ``seq, user_name, visits``."""
-    p = counter(["seq"], ["user_name"], "visits")
-    return KeyedProcessor(p.state_schema, "seq bigint, user_name string, visits bigint", p.initial, p.step)
+    def step(key: tuple, visits: int, row: dict[str, Any]) -> tuple[int, tuple]:
+        return visits + 1, (row["seq"], key[0], visits + 1)
+
+    return KeyedProcessor("seq bigint, user_name string, visits bigint", int, step)
 
 
 def word_counter() -> KeyedProcessor:
     """Occurrences so far per word at every token: ``seq, position, word, count``."""
-    p = counter(["seq", "position"], ["word"], "count")
-    return KeyedProcessor(p.state_schema, "seq bigint, position int, word string, count bigint", p.initial, p.step)
+    def step(key: tuple, count: int, row: dict[str, Any]) -> tuple[int, tuple]:
+        return count + 1, (row["seq"], row["position"], key[0], count + 1)
+
+    return KeyedProcessor("seq bigint, position int, word string, count bigint", int, step)
