@@ -1,18 +1,22 @@
 """Follow-ups by the wall clock: each row is followed up a fixed time after the job received it.
 
-Spark calls a key again when its timeout has passed, with or without new rows, and keeps pending follow-ups in its state store.
+Rows are dealt out to groups of about equal size, whatever a user's share of them. Spark calls a group again when its timeout has
+passed, with or without new rows, and keeps pending follow-ups in its state store.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 FOLLOWUPS = "seq long, user_name string, received_ms long, due_ms long, fired_ms long"
-_PENDING = "seq array<long>, received_ms array<long>"
+#: Groups that share out the rows. A stream's checkpoint depends on it.
+GROUPS = 2048
 
 
 def wall_clock_followups(stream: DataFrame, delay_ms: int = 10_000) -> DataFrame:
@@ -21,22 +25,22 @@ def wall_clock_followups(stream: DataFrame, delay_ms: int = 10_000) -> DataFrame
     ``received_ms`` and ``fired_ms`` are the times of the micro-batches that took the row and fired its timer, so rows of a user
     that one micro-batch takes share a timer. The query must keep running, with a processing-time trigger, for timers to fire.
     """
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def run(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now = state.getCurrentProcessingTimeMs()
-        seqs, received = (list(x) for x in state.get) if state.exists else ([], [])
+        pending = pickle.loads(state.get[0]) if state.exists else []  # (received_ms, seq, user_name) of each micro-batch, in order
         if not state.hasTimedOut:
-            for batch in batches:
-                seqs += batch["seq"].tolist()
-                received += [now] * len(batch)
-        # Rows are kept in the order of their times, so those that are due come first.
-        due = sum(x + delay_ms <= now for x in received)
-        if due < len(seqs):
-            state.update((seqs[due:], received[due:]))
-            state.setTimeoutDuration(max(1, received[due] + delay_ms - now))
+            rows = pd.concat(list(batches), ignore_index=True)
+            pending.append((now, rows["seq"].to_numpy(), rows["user_name"].tolist()))
+        # A timeout fires after its time, not at it; so do timers that new rows find due.
+        due = sum(received + delay_ms < now for received, *_ in pending)
+        if due < len(pending):
+            state.update((pickle.dumps(pending[due:]),))
+            state.setTimeoutDuration(max(1, pending[due][0] + delay_ms - now))
         elif state.exists:
             state.remove()
-        rows = [(seq, key[0], at, at + delay_ms, now) for seq, at in zip(seqs[:due], received[:due], strict=True)]
-        yield pd.DataFrame(rows, columns=["seq", "user_name", "received_ms", "due_ms", "fired_ms"])
+        for received, seq, user_name in pending[:due]:
+            yield pd.DataFrame({"seq": seq, "user_name": user_name, "received_ms": received, "due_ms": received + delay_ms, "fired_ms": now})
 
-    return stream.select("seq", "user_name").groupBy("user_name").applyInPandasWithState(
-        run, FOLLOWUPS, _PENDING, "append", GroupStateTimeout.ProcessingTimeTimeout)
+    rows = stream.select("seq", "user_name", F.pmod(F.xxhash64("seq"), F.lit(GROUPS)).alias("__group"))
+    return rows.groupBy("__group").applyInPandasWithState(
+        run, FOLLOWUPS, "pending binary", "append", GroupStateTimeout.ProcessingTimeTimeout)
