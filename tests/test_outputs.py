@@ -10,7 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tidepool.plans import clicks, logs
-from tidepool.sinks import outputs
+from tidepool.sinks import outputs, writers
+from tidepool.sources.text import read_parts
 
 
 @pytest.fixture()
@@ -68,3 +69,22 @@ def test_nothing_is_overwritten_and_empty_results_can_be_read(spark, folders):
         outputs.write_by(rows, f"{folders}/x", "part")
     assert sorted(r.n for r in outputs.delivered(rows, "whole", "part", gather=True).collect()) == [1, 2]
     assert outputs.delivered(rows.limit(0), "empty", "part").collect() == []
+
+
+def test_exported_lines_roll_by_size_and_appear_at_once(spark, scratch_dir, monkeypatch):
+    """Invented lines, some empty, missing, longer than a part, or opened by a byte-order mark."""
+    monkeypatch.setattr(writers, "FOLDER_PARTS", 7)
+    lines = [("", None, "\ufeffé" * (i % 30), "x" * 150, f" {i}\r")[i % 5] for i in range(600)]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").repartition(3)
+    for times in (1, 2):
+        writers.export_lines(rows, f"{scratch_dir}/out", roll_bytes=100)
+        found = [r.value for r in read_parts(spark, f"{scratch_dir}/out").collect()]
+        assert sorted(found) == sorted([x or "" for x in lines] * times)
+    parts = [open(x, "rb").read() for x in glob.glob(f"{scratch_dir}/out/*/*/part-*")]
+    assert all(0 < len(x) <= 100 or x.count(b"\n") == 1 for x in parts)
+    assert len(parts) < 2.5 * sum(map(len, parts)) / 100
+    with pytest.raises(Exception, match="made-up"):
+        writers.export_lines(rows.selectExpr("if(line = ' 4\r', raise_error('made-up'), line) as line"), f"{scratch_dir}/out")
+    assert read_parts(spark, f"{scratch_dir}/out").count() == 1200
+    writers.export_lines(rows.limit(0), f"{scratch_dir}/none")
+    assert read_parts(spark, f"{scratch_dir}/none").collect() == []

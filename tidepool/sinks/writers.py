@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import uuid
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any, Protocol
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Most part files in one folder of an export: what one task reads back.
+FOLDER_PARTS = 10_000
+
 
 class StoreClient(Protocol):
     """What a caller's client offers to :func:`write_with_clients`."""
@@ -50,15 +57,62 @@ def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str
 
 
 def export_lines(lines: DataFrame, path: str, roll_bytes: int = 1024, line_col: str = "line") -> None:
-    """Write UTF-8 text part files of about ``roll_bytes`` each into ``path``.
+    """Write UTF-8 text part files of at most ``roll_bytes`` each, longer lines alone, into a new folder below ``path``.
 
-    Spark rolls files by record count, so the count is derived from the mean
-    line size.  Parts land in the folder only when the write commits.
+    Tasks write the parts into folders of at most ``FOLDER_PARTS`` files.  All of them appear in ``path`` at once, by one
+    rename, when the last task has finished; until then their folder's name starts with an underscore.  The file system is
+    one that Arrow can open and that can rename folders.  :func:`tidepool.sources.text.read_parts` reads them back.
     """
-    mean = lines.select(F.avg(F.octet_length(F.col(line_col)) + F.lit(1))).first()[0] or 1
-    per_file = max(1, int(roll_bytes // mean))
-    (lines.select(line_col).write.mode("append").option("maxRecordsPerFile", per_file)
-     .option("lineSep", "\n").text(path))
+    files, root = FileSystem.from_uri(path)
+    name = uuid.uuid4().hex
+    hidden = f"{root}/_{name}"
+    files.create_dir(hidden)
+    text = lines.select(F.concat(F.coalesce(F.col(line_col), F.lit("")), F.lit("\n")).alias("line"))
+    written = {r.folder for r in text.mapInArrow(_write_parts(f"{path}/_{name}", roll_bytes), "folder string").collect()}
+    for folder in files.get_file_info(FileSelector(hidden)):
+        if folder.base_name not in written:  # left by an attempt that failed
+            files.delete_dir(folder.path)
+    files.move(hidden, f"{root}/{name}")
+
+
+def _write_parts(path: str, roll_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Writes lines that end in a line feed to parts, and returns the names of their folders."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(path)
+        attempt, folders, parts = uuid.uuid4().hex, [], 0
+
+        def write(part: bytes) -> None:
+            nonlocal parts
+            if parts % FOLDER_PARTS == 0:
+                folders.append(f"{attempt}-{len(folders)}")
+                files.create_dir(f"{root}/{folders[-1]}")
+            with files.open_output_stream(f"{root}/{folders[-1]}/part-{parts:08d}.txt") as file:
+                file.write(part)
+            parts += 1
+
+        held = b""
+        for batch in batches:
+            column = batch.column(0).cast(pa.large_string())
+            if not len(column):
+                continue
+            _, offsets, text = column.buffers()
+            text = memoryview(text)
+            ends = memoryview(offsets).cast("q")[column.offset : column.offset + len(column) + 1].tolist()
+            at = 0
+            while at + 1 < len(ends):
+                fits = bisect_right(ends, ends[at] + roll_bytes - len(held), at) - 1
+                stop = fits if fits > at or held else at + 1
+                held += text[ends[at] : ends[max(stop, at)]]
+                at = max(stop, at)
+                if at + 1 < len(ends):
+                    write(held)
+                    held = b""
+        if held:
+            write(held)
+        yield pa.RecordBatch.from_pydict({"folder": pa.array(folders, pa.string())})
+
+    return run
 
 
 def stream_lines_out(lines: DataFrame, path: str, checkpoint: str, roll_seconds: int = 60,
