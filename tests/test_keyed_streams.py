@@ -1,5 +1,7 @@
 """User-written logic per key on streams."""
 
+import pandas as pd
+
 from tidepool.streaming import keyed
 
 
@@ -19,3 +21,18 @@ def test_keyed_logic_sees_single_rows_in_order(spark, scratch_dir):
     query.awaitTermination()
     got = [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out").collect()]
     assert sorted(got, key=str) == sorted([(name, n, i // 3 + 1) for i, name, n in rows if i > 2], key=str)
+
+
+def test_counting_many_rows_at_once_equals_single_steps():
+    """Invented rows; missing and empty names are different keys, and counts go on from the state."""
+    names = ["a", None, "", "b", "a", None, "A", "a"] * 3
+    rows = pd.DataFrame({"seq": range(len(names)), "position": 0, "user_name": names, "word": names})
+    for counter in (keyed.visit_counter(), keyed.word_counter()):
+        single, many = {("a",): 5}, {("a",): 5}
+        expected = []
+        for row in rows.to_dict("records"):
+            key = (row["user_name"],)
+            single[key], out = counter.step(key, single.get(key, counter.initial()), row)
+            expected.append(out)
+        found = [x for at in (0, 10) for x in counter.steps(many, rows[at : at + 10 if at == 0 else None]).itertuples(index=False, name=None)]
+        assert found == expected and many == single
