@@ -53,5 +53,13 @@ def test_every_frequent_word_is_a_context(spark):
     assert all(score[i] > score[900 + i] + 1 for i in range(900))
 
 
+def test_more_copies_of_the_texts_leave_the_contexts_as_they_are(spark, monkeypatch):
+    """Invented texts, in which one word in eleven makes up less than the share asked for."""
+    monkeypatch.setattr(pitmanyor, "OFTEN", 0.02)
+    texts = [(" ".join(["often"] * 9 + [f"rare{i}"]),) for i in range(50)]
+    once, copied = (pitmanyor._frequent(spark.createDataFrame(texts * n, "text string")).tolist() for n in (1, 40))
+    assert once == copied and len(once) == 2  # the frequent word and the end
+
+
 def test_empty_table(spark):
     assert pitmanyor.score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0

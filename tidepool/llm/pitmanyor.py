@@ -1,8 +1,8 @@
 """A hierarchical Pitman-Yor language model, learned and applied where the words are.
 
 Every context has a restaurant whose customers are the words seen after it; its tables are customers of one shared parent, which
-falls back on a uniform word. Words are contexts of their own if the training texts hold them often enough to tell what follows; more
-text brings more of them. Rarer words share contexts by their last byte.
+falls back on a uniform word. Words are contexts of their own if they make up a fixed share of the training texts, whose amount does
+not matter. Rarer words share contexts by their last byte.
 
 Texts lie in chunks. A chunk asks for each different pair of word and context once, with its count in training texts. Pairs
 meet by word, so a word's parent and all its contexts are seated in one task. Gibbs sweeps unseat a pair's customers and seat them
@@ -23,8 +23,8 @@ from tidepool.llm.textscan import as_bytes, mix, scan_words, slices
 
 #: Text in one chunk.
 CHUNK_BYTES = 12 << 20
-#: A word is a context of its own from this many times the fourth root of the training texts' bytes on: 20 times in 2 MB, 50 in 100 MB.
-OFTEN = 0.5
+#: A word is a context of its own from this share of all training tokens on, so there are at most 100,000, however long the texts are.
+OFTEN = 1e-5
 SHARED_CONTEXTS = 16
 #: Sweeps, and how many of the last ones are averaged. Discounts and strengths of contexts and of the parent.
 SWEEPS, AVERAGED = 4, 2
@@ -84,10 +84,10 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _frequent(rows: DataFrame) -> np.ndarray:
-    """Hashes of the words that all these texts together hold often enough, in order."""
-    least = OFTEN * bucket_count(rows, "text", 1, 1) ** 0.25
-    counts = rows.select("text").mapInArrow(_count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    return np.sort(counts.where(F.col("count") >= least).select("word").toArrow()["word"].to_numpy().view(np.uint64))
+    """Hashes of the words that make up a large enough share of all these texts, in order."""
+    counts = saved(rows.select("text").mapInArrow(_count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")))
+    tokens = counts.agg(F.sum("count")).first()[0] or 0
+    return np.sort(counts.where(F.col("count") >= OFTEN * tokens).select("word").toArrow()["word"].to_numpy().view(np.uint64))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
