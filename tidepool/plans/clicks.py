@@ -20,6 +20,8 @@ from tidepool.sources.tables import read_table
 
 ARRIVAL = ["arrival_ms", "seq"]
 USER = ["user_name"]
+#: Clicks that one task copies to all shards, or tells apart.
+TASK_CLICKS = 500_000
 
 
 def clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,8 +342,10 @@ FROM s
 
 
 def shard_replicate(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
-    """Every click copied to each of ``n`` shards."""
-    return _sharded(sharding.replicate(clicks(spark, folder).select("seq", "user_name", "url", "ts_ms"), n))
+    """Every click copied to each of ``n`` shards, by tasks that each take a bounded number of clicks."""
+    rows = clicks(spark, folder).select("seq", "user_name", "url", "ts_ms")
+    shared_out = rows.repartition(rows.count() // TASK_CLICKS + 1, "seq")
+    return delivered(sharding.replicate(shared_out, n), "click-shards", "shard")
 
 
 SHARD_REPLICATE_SQL = """
