@@ -7,6 +7,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tidepool.operators import scan
 from tidepool.operators import sharding, udfs
 from tidepool.operators.routing import route
 from tidepool.operators.scan import Running, first_reaching, global_rank, ordered_scan
@@ -173,3 +174,16 @@ def test_whole_group_function_sees_exact_values(spark):
     df = spark.createDataFrame([("a", (1 << 60) + 1), ("a", None), (None, 3)], "name string, n long")
     found = udfs.process_groups(df, ["name"], lambda key, rows: [(*key, r.n) for r in rows], "name string, n long")
     assert {tuple(r) for r in found.collect()} == {("a", (1 << 60) + 1), ("a", None), (None, 3)}
+
+
+def test_more_rows_have_more_blocks_and_a_task_for_each(spark, monkeypatch):
+    monkeypatch.setattr(scan, "BLOCK_ROWS", 500)
+    rows = spark.range(20_000).selectExpr("id", "id % 3 as k", "id * 7919 % 20011 as at")
+    assert 35 <= scan.cut(rows, ["at"]).count <= 45
+    ranked = scan.global_rank(rows, ["at"])
+    tasks = ranked.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 35 and max(r["count"] for r in tasks) < 1000
+    assert [r["rank"] for r in ranked.orderBy("at").collect()] == list(range(20_000))
+    by_key = scan.global_rank(rows, ["at"], keys=["k"])
+    expected = rows.selectExpr("id", "k", "at", "row_number() over (partition by k order by at) - 1 as rank")
+    assert by_key.selectExpr("id", "k", "at", "rank").exceptAll(expected).isEmpty()

@@ -318,7 +318,8 @@ def shard_random(spark: SparkSession, folder: str, n: int = 8, seed: int = 7) ->
 
 def shard_round_robin(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
     """Clicks dealt to ``n`` shards in turn in arrival order."""
-    return _sharded(sharding.round_robin(clicks(spark, folder), ARRIVAL, n).select("seq", "shard"))
+    dealt = sharding.round_robin(clicks(spark, folder), ARRIVAL, n).select("seq", "shard")
+    return delivered(dealt, "click-shards", "shard")
 
 
 SHARD_ROUND_ROBIN_SQL = """
