@@ -330,7 +330,8 @@ SELECT seq, CAST((row_number() OVER (ORDER BY arrival_ms, seq) - 1) % 4 AS INTEG
 def shard_rescale(spark: SparkSession, folder: str, factor: int = 2) -> DataFrame:
     """Each of 2 source shards (``seq mod 2``) split in turn among its own ``factor`` targets."""
     c = clicks(spark, folder).withColumn("source_shard", F.pmod(F.col("seq"), F.lit(2)).cast("int"))
-    return _sharded(sharding.rescale(c, "source_shard", ARRIVAL, factor).select("seq", "source_shard", "shard"))
+    split = sharding.rescale(c, "source_shard", ARRIVAL, factor).select("seq", "source_shard", "shard")
+    return delivered(split, "click-shards", "shard")
 
 
 SHARD_RESCALE_SQL = """
