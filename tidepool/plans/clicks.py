@@ -388,11 +388,12 @@ def page_traffic_report(spark: SparkSession, folder: str, size_ms: int = 3_600_0
 
     Rows are first combined by hour, page and user, so a busy page or user reaches the last steps as few rows.
     """
-    once = timed_clicks(spark, folder).where("url is not null").select("user_name", "url", "ts_ms").distinct()
     hour = floor_to("ts_ms", size_ms).alias("hour_start")
-    by_user = once.groupBy(hour, _page().alias("page"), "user_name").agg(F.count("*").alias("clicks"))
+    rows = timed_clicks(spark, folder).where("url is not null").select(hour, _page().alias("page"), "user_name", "url", "ts_ms")
+    tasks, own = rows.count() // TASK_CLICKS + 1, ["hour_start", "page", "user_name"]
+    by_user = rows.repartition(tasks, *own).distinct().groupBy(*own).agg(F.count("*").alias("clicks"))
     levels = by_user.withColumn("page", F.explode(F.array("page", F.lit(None).cast("string"))))
-    users = levels.groupBy("hour_start", "page", "user_name").agg(F.sum("clicks").alias("clicks"))
+    users = levels.repartition(tasks, *own).groupBy(*own).agg(F.sum("clicks").alias("clicks"))
     return users.groupBy("hour_start", "page").agg(F.sum("clicks").alias("clicks"), F.count("user_name").alias("visitors"))
 
 
