@@ -187,3 +187,21 @@ def test_more_rows_have_more_blocks_and_a_task_for_each(spark, monkeypatch):
     by_key = scan.global_rank(rows, ["at"], keys=["k"])
     expected = rows.selectExpr("id", "k", "at", "row_number() over (partition by k order by at) - 1 as rank")
     assert by_key.selectExpr("id", "k", "at", "rank").exceptAll(expected).isEmpty()
+
+
+def test_filters_on_a_block_do_not_repeat_its_search(spark):
+    rows = spark.range(5000).withColumn("v", F.col("id") % 7)
+    placed = scan.cut(rows, ["v", "id"], blocks=64).place(rows)
+    plan = placed.where(f"{scan.BLOCK} > 3 and {scan.BLOCK} < 9")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("CASE WHEN") <= 7
+    assert [x[scan.BLOCK] for x in placed.orderBy("v", "id").collect()] == sorted(x[scan.BLOCK] for x in placed.collect())
+
+
+def test_many_equal_probes_are_spread_over_blocks_and_answered(spark):
+    events = spark.createDataFrame([(1, 10), (2, 30), (3, 20), (4, 40)], "seq long, ts long")
+    wanted = [None, 5, 10, 11, 31, 41]
+    probes = spark.range(6000).withColumn("u", F.get(F.array(*[F.lit(x).cast("long") for x in wanted]), (F.col("id") % 6).cast("int")))
+    found = first_reaching(events, F.col("ts"), ["seq"], [], probes, F.col("u"), blocks=16).collect()
+    first = {None: None, 5: 1, 10: 1, 11: 2, 31: 4, 41: None}
+    assert sorted(x.id for x in found) == list(range(6000))
+    assert all((x.hit and x.hit.seq) == first[x.u] for x in found)

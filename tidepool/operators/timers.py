@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.watermarks import crossings
+from tidepool.operators.watermarks import crossings, raising
 
 
 def event_time_followups(traced: DataFrame, keys: Sequence[str], order_by: Sequence[str], ts_col: str,
@@ -33,9 +33,7 @@ def event_time_followups(traced: DataFrame, keys: Sequence[str], order_by: Seque
     first = F.struct(*[F.col(c) for c in order_by], F.col(id_col).alias("__id"))
     requests = traced.select(*keys, timer.alias("timer_ms"), first.alias("__reg"),
                              F.greatest(timer, F.col("wm_after") + F.lit(1)).alias("__due"))
-    # Only a row that raises the watermark can be the first to reach a time.
-    raising = traced.where(F.col("wm_before").isNull() | (F.col("wm_after") > F.col("wm_before")))
-    fired = crossings(raising, order_by, [id_col], advance, lag_ms, requests, F.col("__due"))
+    fired = crossings(raising(traced), order_by, [id_col], advance, lag_ms, requests, F.col("__due"))
     # The earliest request in arrival order registers the shared timer.
     return (fired.groupBy(*keys, "timer_ms", F.col(f"hit.{id_col}").alias("fired_at_seq"))
                  .agg(F.min("__reg")["__id"].alias("registered_seq"))

@@ -39,6 +39,11 @@ def with_watermark(df: DataFrame, order_by: Sequence[str], ts_col: str = "ts_ms"
                   .drop("__m", "__mb"))
 
 
+def raising(traced: DataFrame) -> DataFrame:
+    """The rows that raise the watermark: only they can be the first to reach a time."""
+    return traced.where(F.col("wm_before").isNull() | (F.col("wm_after") > F.col("wm_before")))
+
+
 def crossings(rows: DataFrame, order_by: Sequence[str], carry: Sequence[str], advance: Column,
               lag_ms: int, probes: DataFrame, threshold: Column, grid: int = 1, offset: int = 0,
               blocks: int | None = None) -> DataFrame:

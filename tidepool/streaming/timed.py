@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidepool.operators.watermarks import crossings
+from tidepool.operators.watermarks import crossings, raising
 from tidepool.streaming.runner import load_state, read_output, run_versioned, write_final
 from tidepool.streaming.watermarked import last_time, max_state, seeded_trace
 
@@ -201,10 +201,8 @@ def timed_step(keys: Sequence[str], order_by: Sequence[str], ts_col: str, id_col
         rows = traced.where(wanted) if wanted else traced
         folded = fold_keys(rows, prev["keys"], keys, order_by, id_col, logic, -(1 << 63) if latest is None else latest - 1).persist()
         columns = [c for c in folded.columns if c not in (_STATE, _WAKE, _DUE, _AT)]
-        # Only a row that raises the watermark can be the first to reach a time.
-        raising = traced.where(F.col("wm_before").isNull() | (F.col("wm_after") > F.col("wm_before")))
         emitted = folded.where(F.col(_STATE).isNull())
-        fired = crossings(raising, order_by, [id_col], F.col(ts_col), 1, emitted, F.col(_DUE))
+        fired = crossings(raising(traced), order_by, [id_col], F.col(ts_col), 1, emitted, F.col(_DUE))
         at = F.coalesce(_AT, f"hit.{id_col}").alias(f"fired_at_{id_col}")
         out = fired.select(*columns, at)
         states = folded.where(F.col(_STATE).isNotNull()).select(*keys, _STATE, _WAKE)
