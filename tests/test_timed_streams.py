@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from tidepool.streaming import logic, timed
+from tidepool.streaming import logic, timed, watermarked
 
 SCHEMA = "seq long, user_name string, ts_ms long, arrival_ms long"
 ORDER = ["arrival_ms", "seq"]
@@ -103,3 +103,14 @@ def test_timers_can_set_and_delete_timers(spark, scratch_dir):
     found = run_in_slices(spark, scratch_dir, rows, [1, 2], rule)
     assert found == Counter({("a", 1000, 3, 2): 1, ("a", 2000, 2, 3): 1, ("a", 3000, 1, 3): 1, ("b", 2500, 3, 3): 1, ("b", 3500, 2, 3): 1,
                              ("b", 4500, 1, 3): 1, ("c", 10_000, 3, None): 1, ("c", 11_000, 2, None): 1, ("c", 12_000, 1, None): 1})
+
+
+def test_a_micro_batch_looks_timers_up_once(spark):
+    batch = spark.createDataFrame([("a", 1, 0, 1000), ("a", 2, 1, 11001), ("b", 3, 2, 12000)], "user_name string, arrival_ms long, seq long, ts_ms long")
+    outputs, state, kept = watermarked.timer_step(["user_name"], ["arrival_ms", "seq"], "ts_ms", 10_000)(batch, 0, {"watermark": None, "pending": None})
+    assert [tuple(x) for x in outputs["fired"].collect()] == [("a", 11000, 0, 1)]
+    assert state["pending"].count() == 2
+    for shared in (outputs["fired"], state["pending"]):
+        assert "InMemoryTableScan" in shared._jdf.queryExecution().executedPlan().toString()
+    for rows in kept:
+        rows.unpersist()
