@@ -42,6 +42,14 @@ def test_allowed_lateness_example(spark):
     assert [tuple(r) for r in got] == [(0, "late", 3), (0, "late", 4), (0, "on_time", 2), (5000, "flush", 2)]
 
 
+def test_closing_rows_are_looked_up_once_for_all_emissions(spark):
+    w = windowed(spark, [1000, 3000, 5000, 7000, 4000, 4000])
+    got = lt.allowed_lateness_emissions(w, ["user_name"], ARRIVAL, 3000, 5000, F.col("ts_ms"), 1)
+    one = lt.window_closings(w, w.select("window_end"), ARRIVAL, ["seq"], F.col("ts_ms"), 1, 5000)
+    lookups = lambda frame: frame._jdf.queryExecution().analyzed().toString().count("AS __desc#")
+    assert lookups(got) == lookups(one) > 0
+
+
 def test_early_firing_trace(spark):
     w = windowed(spark, [1000, 3000, 5000, 7000, 10000])
     got = lt.early_firing_emissions(w, ["user_name"], ARRIVAL, 5000, 1000, F.col("ts_ms"), 1)
