@@ -54,6 +54,16 @@ def test_counts_of_idle_users_start_anew(spark, scratch_dir):
     assert len(kept) < len(state) / 3
 
 
+def test_both_scans_of_a_micro_batch_share_its_traced_rows(spark):
+    batch = spark.createDataFrame([(0, "a", 0, 1), (1, "a", 5, 2), (2, "b", 16, 3), (3, "a", 7, 4)], CLICKS)
+    step = counted.expiring_count_step(["user_name"], ["arrival_ms", "seq"], "ts_ms", "seq", 10)
+    outputs, _, kept = step(batch, 0, {"watermark": None, "counts": None})
+    assert sorted(tuple(x) for x in outputs["counts"].collect()) == [(0, "a", 1), (1, "a", 2), (2, "b", 1), (3, "a", 1)]
+    assert [x.count() for x in kept if "wm_before" in x.columns and "__n" not in x.columns] == [4]
+    for rows in kept:
+        rows.unpersist()
+
+
 def test_sliding_totals_equal_a_ring_of_values(spark, scratch_dir):
     rows = [x for x in made_up_readings() if x[1] is not None]
     for size, slide, cuts in ((12, 5, [3, 200]), (20, 10, [150])):

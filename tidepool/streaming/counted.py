@@ -36,10 +36,13 @@ def expiring_count_step(keys: Sequence[str], order_by: Sequence[str], ts_col: st
 
     def step(batch: DataFrame, batch_id: int, prev: Mapping[str, DataFrame | None]):
         seed = last_time(prev["watermark"])
-        rows = after_state(seeded_trace(batch, order_by, ts_col, 1, seed).withColumn("visits", F.lit(1).cast("long")), prev["counts"])
-        slices = cut(rows, order, keys)
-        numbered = ordered_scan(slices.place(rows), order, [Running(None, "max", F.col(ts_col), before="__last"),
-                                                            Running("__n", "sum", F.col("visits"))], keys, slices=slices)
+        needed = batch.select(*dict.fromkeys([id_col, *keys, *order_by, ts_col]))
+        slices = cut(after_state(needed, prev["counts"]), order, keys)
+        traced = seeded_trace(needed, order_by, ts_col, 1, seed).drop("wm_after").withColumn("visits", F.lit(1).cast("long"))
+        # Both scans, and the totals that each carries on, read these rows: they are traced and exchanged once.
+        rows = slices.exchange(after_state(traced, prev["counts"])).persist()
+        numbered = ordered_scan(rows, order, [Running(None, "max", F.col(ts_col), before="__last"),
+                                              Running("__n", "sum", F.col("visits"))], keys, slices=slices)
         fresh = F.col("__last").isNull() | F.coalesce(F.col("wm_before") >= F.col("__last") + gap_ms, F.lit(False))
         marked = numbered.withColumn("__from", F.when(fresh & (F.col(NEW) == 1), F.col("__n") - 1))
         counted = ordered_scan(marked, order, [Running("__base", "max", F.col("__from"))], keys, slices=slices).drop(BLOCK)
@@ -48,7 +51,7 @@ def expiring_count_step(keys: Sequence[str], order_by: Sequence[str], ts_col: st
         reached = F.lit(newest.first()["max_ts"]).cast("long") - 1
         latest = counted.groupBy(*keys).agg(F.max(ts_col).alias(ts_col), F.max_by("visits", F.struct(*order)).alias("visits"))
         outputs = {"counts": counted.where(F.col(NEW) == 1).select(id_col, *keys, "visits")}
-        return outputs, {"watermark": newest, "counts": latest.where(F.col(ts_col) + gap_ms > reached)}, [counted]
+        return outputs, {"watermark": newest, "counts": latest.where(F.col(ts_col) + gap_ms > reached)}, [rows, counted]
 
     return step
 
