@@ -114,3 +114,13 @@ def test_a_micro_batch_looks_timers_up_once(spark):
         assert "InMemoryTableScan" in shared._jdf.queryExecution().executedPlan().toString()
     for rows in kept:
         rows.unpersist()
+
+
+def test_a_micro_batch_is_traced_once(spark):
+    batch = spark.createDataFrame([(0, "a", 1000, 1), (1, "a", 11001, 2), (2, "b", 12000, 3)], SCHEMA)
+    step = timed.timed_step(["user_name"], ORDER, "ts_ms", "seq", logic.clicks_until_timer())
+    outputs, _, kept = step(batch, 0, {"watermark": None, "keys": None})
+    assert [tuple(x) for x in outputs["emitted"].collect()] == [("a", 0, 11000, 2, 1)]
+    assert [x.count() for x in kept if "wm_before" in x.columns] == [3]
+    for rows in kept:
+        rows.unpersist()

@@ -157,21 +157,24 @@ def _folder(keys: list[str], names: list[str], id_col: str, logic: TimedLogic, r
         for batch in batches:
             columns = [batch[c].to_pylist() for c in (*keys, _KIND, _BEFORE, _STATE, _WAKE)]
             payload = zip(*[batch[c].to_pylist() for c in names], strict=True)
-            for *own, kind, before, saved, due in zip(*columns, strict=True):
-                values = next(payload)
-                if key != tuple(own):
+            *own, kinds, befores, states, dues = columns
+            for at_key, kind, before, saved, due, values in zip(zip(*own), kinds, befores, states, dues, payload, strict=True):
+                if key != at_key:
                     close()
-                    key, state, stored, context = tuple(own), None, None, KeyContext()
+                    key, state, stored, context = at_key, None, None, KeyContext()
                 if kind == 0:
                     stored, next_due = saved, due
                     continue
-                wake()
-                if before is not None:
+                if stored is not None:
+                    wake()
+                if before is not None and context._queue and context._queue[0][0] <= before:
                     fire(before)
                 context.watermark = before
-                row = dict(zip(names, values, strict=True))
+                row = dict(zip(names, values))
+                at = row[id_col]
                 state = logic.on_row(state, row, context)
-                take(None, row[id_col])
+                if context._emitted:
+                    take(None, at)
             if len(found) > 10_000:
                 yield _batch(found, schema)
                 found.clear()
@@ -196,7 +199,7 @@ def timed_step(keys: Sequence[str], order_by: Sequence[str], ts_col: str, id_col
     def step(batch: DataFrame, batch_id: int, prev: Mapping[str, DataFrame | None]):
         seed = last_time(prev["watermark"])
         newest = max_state(batch, ts_col, seed)
-        traced = seeded_trace(batch, order_by, ts_col, 1, seed)
+        traced = seeded_trace(batch, order_by, ts_col, 1, seed).persist()  # for the fold and for the lookup of timers
         latest = newest.first()["max_ts"]
         rows = traced.where(wanted) if wanted else traced
         folded = fold_keys(rows, prev["keys"], keys, order_by, id_col, logic, -(1 << 63) if latest is None else latest - 1).persist()
@@ -206,7 +209,7 @@ def timed_step(keys: Sequence[str], order_by: Sequence[str], ts_col: str, id_col
         at = F.coalesce(_AT, f"hit.{id_col}").alias(f"fired_at_{id_col}")
         out = fired.select(*columns, at)
         states = folded.where(F.col(_STATE).isNotNull()).select(*keys, _STATE, _WAKE)
-        return {"emitted": out.distinct() if logic.once else out}, {"watermark": newest, "keys": states}, [folded]
+        return {"emitted": out.distinct() if logic.once else out}, {"watermark": newest, "keys": states}, [traced, folded]
 
     return step
 
